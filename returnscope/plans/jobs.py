@@ -236,3 +236,169 @@ def quick_fashion_returns(spark: SparkSession, base: str) -> DataFrame:
 def refund_exceeds_payment(spark: SparkSession, base: str) -> DataFrame:
     f = Feeds(spark, base)
     return reports.refund_exceeds_payment(f.purchase_lines, f.return_requests)
+
+
+# Publishing: each call writes below a new folder of the shared work folder.
+
+def _run_root(spark: SparkSession, purpose: str) -> str:
+    from returnscope.session import new_run_dir
+
+    return new_run_dir(spark, purpose)
+
+
+def build_order_details(spark: SparkSession, base: str) -> DataFrame:
+    from returnscope.plans.publish import publish_table
+
+    return publish_table(spark, base, _run_root(spark, "warehouse"), "order_details")
+
+
+def build_customer_profile(spark: SparkSession, base: str) -> DataFrame:
+    from returnscope.plans.publish import publish_table
+
+    return publish_table(spark, base, _run_root(spark, "warehouse"), "customer_profile")
+
+
+def build_product_analysis(spark: SparkSession, base: str) -> DataFrame:
+    from returnscope.plans.publish import publish_table
+
+    return publish_table(spark, base, _run_root(spark, "warehouse"), "product_analysis")
+
+
+def build_fraud_analysis(spark: SparkSession, base: str) -> DataFrame:
+    from returnscope.plans.publish import publish_table
+
+    return publish_table(spark, base, _run_root(spark, "warehouse"), "fraud_analysis")
+
+
+def build_revenue_leakage(spark: SparkSession, base: str) -> DataFrame:
+    from returnscope.plans.publish import publish_table
+
+    return publish_table(spark, base, _run_root(spark, "warehouse"), "revenue_leakage")
+
+
+def load_marts(spark: SparkSession, base: str) -> DataFrame:
+    from returnscope.plans.publish import load_marts as run
+
+    return run(spark, base, root=_run_root(spark, "warehouse"))
+
+
+def export_marts_csv(spark: SparkSession, base: str) -> DataFrame:
+    from returnscope.plans.publish import export_marts_csv as run
+
+    return run(spark, base, _run_root(spark, "export"))
+
+
+def ingest_raw_sources(spark: SparkSession, base: str) -> DataFrame:
+    from returnscope.sources.ingest import ingest_raw_sources as run
+
+    return run(spark, base, _run_root(spark, "ingest"))
+
+
+def upsert_late_returns(spark: SparkSession, base: str) -> DataFrame:
+    from returnscope.plans.incremental import upsert_late_returns as run
+
+    return run(spark, base, _run_root(spark, "upsert"))
+
+
+def incremental_revenue_leakage(spark: SparkSession, base: str) -> DataFrame:
+    from returnscope.plans.incremental import incremental_revenue_leakage as run
+
+    return run(spark, base, _run_root(spark, "leakage"))
+
+
+# Profiles.
+
+def profile_shapes(spark: SparkSession, base: str) -> DataFrame:
+    from returnscope.operators.quality import profile_shapes as run
+
+    tables = Feeds(spark, base).all()
+    tables["order_details"] = _order_details(spark, base)
+    return run(tables)
+
+
+def profile_nulls(spark: SparkSession, base: str) -> DataFrame:
+    from returnscope.operators.quality import profile_nulls as run
+
+    return run(Feeds(spark, base).all())
+
+
+# Simulation from the value pools.
+
+def _flags(spark: SparkSession, base: str) -> DataFrame:
+    from returnscope.operators import enrich
+
+    f = Feeds(spark, base)
+    return enrich.simulate_return_flag(f.purchases, f.purchase_lines)
+
+
+def simulate_return_flag(spark: SparkSession, base: str) -> DataFrame:
+    return _flags(spark, base).select("order_id", "order_item_id", "is_returned")
+
+
+def enrich_return_reason(spark: SparkSession, base: str) -> DataFrame:
+    from returnscope.operators import enrich
+
+    return enrich.enrich_return_reason(_flags(spark, base), Feeds(spark, base).return_survey)
+
+
+def enrich_days_to_return(spark: SparkSession, base: str) -> DataFrame:
+    from returnscope.operators import enrich
+
+    return enrich.enrich_days_to_return(_flags(spark, base), Feeds(spark, base).return_survey)
+
+
+def enrich_demographics(spark: SparkSession, base: str) -> DataFrame:
+    from returnscope.operators import enrich
+
+    return enrich.enrich_demographics(_flags(spark, base), Feeds(spark, base).return_survey)
+
+
+def enrich_refund(spark: SparkSession, base: str) -> DataFrame:
+    from returnscope.operators import enrich
+
+    return enrich.enrich_refund(_flags(spark, base), Feeds(spark, base).refund_ledger)
+
+
+def enrich_churn(spark: SparkSession, base: str) -> DataFrame:
+    from returnscope.operators import enrich
+
+    return enrich.enrich_churn(_flags(spark, base), Feeds(spark, base).shopper_activity)
+
+
+def donor_refund_pool(spark: SparkSession, base: str) -> DataFrame:
+    from returnscope.operators import enrich
+
+    return enrich.refund_pool(Feeds(spark, base).refund_ledger)
+
+
+def donor_reason_pool(spark: SparkSession, base: str) -> DataFrame:
+    from returnscope.operators import enrich
+
+    return enrich.donor_reason_pool(Feeds(spark, base).return_survey)
+
+
+def build_simulated_master(spark: SparkSession, base: str) -> DataFrame:
+    from returnscope.plans.simulated import build_simulated_master as run
+
+    return run(Feeds(spark, base))
+
+
+def simulated_revenue_leakage(spark: SparkSession, base: str) -> DataFrame:
+    from returnscope.plans.simulated import simulated_revenue_leakage as run
+
+    f = Feeds(spark, base)
+    return run(f.purchases, f.purchase_lines, f.refund_ledger)
+
+
+# Models.
+
+def return_propensity_model(spark: SparkSession, base: str) -> DataFrame:
+    from returnscope.operators.models import return_propensity
+
+    return return_propensity(_fact(spark, base))
+
+
+def churn_model(spark: SparkSession, base: str) -> DataFrame:
+    from returnscope.operators.models import churn_probability
+
+    return churn_probability(Feeds(spark, base).shopper_activity)
