@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 # Layout of the text timestamps in the order feed.
 TS_LAYOUT = "yyyy-MM-dd HH:mm:ss"
 MICROS_PER_DAY = 86_400_000_000
+# Decimal type for exact comparisons of counts against fractional thresholds.
+# Narrower than 38 digits so the comparison's common type keeps the fraction.
+COUNT_DECIMAL = "decimal(20,0)"
 
 
 def _col(c: Column | str) -> Column:
@@ -124,7 +127,7 @@ def risk_tier(returns: Column | str, rows: Column | str,
     """Risk tier from exact counts: rate >= high is 'High Risk', >= medium is
     'Medium Risk', otherwise 'Low Risk'. Comparing ``returns >= rows * t`` in
     decimals keeps the bounds exact (a rate of exactly 0.4 is Medium)."""
-    r, n = _col(returns).cast("decimal(38,0)"), _col(rows).cast("decimal(38,0)")
+    r, n = _col(returns).cast(COUNT_DECIMAL), _col(rows).cast(COUNT_DECIMAL)
     hi, med = F.lit(Decimal(str(high))), F.lit(Decimal(str(medium)))
     return (F.when(n.isNull() | (n == 0), F.lit(None).cast("string"))
             .when(r >= n * hi, "High Risk")

@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from returnscope.functions.exprs import half_up, mean_half_up, pct, price_band
+from returnscope.functions.exprs import COUNT_DECIMAL, half_up, mean_half_up, pct, price_band
 
 # Price bands of the item price (lower bound included) used by the reports.
 PRICE_RANGE_EDGES = [50, 100, 200, 500]
@@ -57,8 +57,8 @@ def _band_counts(bands) -> list[Column]:
 
 def _rate_above(returns: str, rows: str, min_rate: float) -> Column:
     """Exact test 100 * returns / rows > min_rate."""
-    return (F.col(returns).cast("decimal(38,0)") * 100
-            > F.col(rows).cast("decimal(38,0)") * F.lit(Decimal(str(min_rate))))
+    return (F.col(returns).cast(COUNT_DECIMAL) * 100
+            > F.col(rows).cast(COUNT_DECIMAL) * F.lit(Decimal(str(min_rate))))
 
 
 def _is_fashion() -> Column:
@@ -236,8 +236,8 @@ def serial_returner_signals(fact: DataFrame, min_orders: int = 3, min_rate: floa
         F.mode("return_reason", True).alias("top_return_reason"),
         F.mode("product_category", True).alias("most_ordered_category"))
     keep = ((F.col("total_orders") >= min_orders)
-            & (F.col("total_returns").cast("decimal(38,0)")
-               >= F.col("_rows").cast("decimal(38,0)") * F.lit(Decimal(str(min_rate)))))
+            & (F.col("total_returns").cast(COUNT_DECIMAL)
+               >= F.col("_rows").cast(COUNT_DECIMAL) * F.lit(Decimal(str(min_rate)))))
     return (agg.where(keep)
             .select("customer_unique_id", "total_orders", "total_returns",
                     pct("total_returns", "_rows").alias("return_rate_pct"),

@@ -18,6 +18,7 @@ DEPENDS: dict[str, list[str]] = {
     "first_review": [],
     "median_rating": ["first_review"],
     "order_details": ["first_review", "median_rating"],
+    "monthly_refund_trend": ["revenue_leakage"],
 }
 
 
@@ -44,7 +45,11 @@ def statement(name: str) -> str:
     order = _ordered(name, [])
     ctes = ",\n".join(f"{dep} AS (\n{text(dep)}\n)" for dep in order[:-1])
     body = text(name)
-    return f"WITH {ctes}\n{body}" if ctes else body
+    if not ctes:
+        return body
+    if body[:4].upper() == "WITH":
+        return f"WITH {ctes},\n{body[4:].lstrip()}"
+    return f"WITH {ctes}\n{body}"
 
 
 def available() -> list[str]:
