@@ -77,6 +77,13 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# When reading, an unquoted empty field (how a null is written) comes back as
+# this marker and is then mapped to null, while a quoted empty field stays an
+# empty string.
+_READ_NULL_MARKER = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a folder written by ``write_csv`` back with its declared schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    options = dict(CSV_OPTIONS, nullValue=_READ_NULL_MARKER)
+    return spark.read.schema(schema).options(**options).csv(path)
