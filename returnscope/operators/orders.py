@@ -72,9 +72,11 @@ def normalize_order_status(purchases: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (order_id, order_item_id): a re-sent batch repeats whole
-    rows, so any copy is the line."""
-    return lines.dropDuplicates(["order_id", "order_item_id"])
+    """Distinct item lines. A re-sent batch repeats whole rows (rows with the
+    same (order_id, order_item_id) are copies), so removing exact repeats
+    leaves one row per item; a plain distinct plans as a hash aggregate with
+    no aggregation buffers."""
+    return lines.distinct()
 
 
 def join_orders_items(purchases: DataFrame, lines: DataFrame) -> DataFrame:

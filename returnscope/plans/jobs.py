@@ -1,7 +1,7 @@
 """Runnable jobs: each takes a session and the folder holding the raw feeds
 and returns the job's result as a DataFrame.
 
-These are the entry points a scheduler or ``python -m returnscope`` calls;
+These are the entry points a scheduler or ``python -m returnscope <job> <folder>`` calls;
 the building blocks they compose live in ``operators`` and ``plans``.
 """
 
@@ -402,3 +402,7 @@ def churn_model(spark: SparkSession, base: str) -> DataFrame:
     from returnscope.operators.models import churn_probability
 
     return churn_probability(Feeds(spark, base).shopper_activity)
+
+
+def monthly_reason_mix(spark: SparkSession, base: str) -> DataFrame:
+    return reports.monthly_reason_mix(_fact(spark, base))

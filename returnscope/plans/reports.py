@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from returnscope.functions.exprs import half_up, mean_half_up, norm_key, pct
+from returnscope.functions.exprs import half_up, mean_half_up, pct
 from returnscope.operators.orders import distinct_lines
 from returnscope.operators.returns import ITEM_KEY, distinct_requests, is_approved
 from returnscope.plans.business import _is_fashion
@@ -233,5 +233,17 @@ def refund_exceeds_payment(lines: DataFrame, requests: DataFrame) -> DataFrame:
     return joined.where(flag).select("return_id", *ITEM_KEY, "refund_amount", "charged")
 
 
-def normalized_status_key(col: str = "order_status") -> Column:
-    return norm_key(col)
+def monthly_reason_mix(fact: DataFrame) -> DataFrame:
+    """Returned rows per purchase month and return reason, with their share
+    of the month's returns and refunds: shows which reasons drive a month's
+    leakage."""
+    returned = fact.where((F.col("is_returned") == 1) & F.col("order_date").isNotNull())
+    per_reason = (returned.groupBy(order_month().alias("order_month"), "return_reason")
+                  .agg(_rows().alias("returns"), F.sum("refund_amount").alias("_refund")))
+    per_month = (returned.groupBy(order_month().alias("order_month"))
+                 .agg(_rows().alias("_month_returns"), F.sum("refund_amount").alias("_month_refund")))
+    return (per_reason.join(per_month, "order_month", "inner")
+            .select("order_month", "return_reason", "returns",
+                    pct("returns", "_month_returns").alias("share_of_returns_pct"),
+                    half_up("_refund").alias("total_refund"),
+                    pct("_refund", "_month_refund").alias("share_of_refund_pct")))

@@ -135,3 +135,21 @@ def test_trend_compares_with_previous_existing_month(spark):
         "total_returns long, net_revenue double, return_rate_pct double, loss_pct double")
     got = [r.refund_change_vs_last_month for r in business.monthly_refund_trend(leak).collect()]
     assert got == [None, 2.25]
+
+
+def test_monthly_reason_mix_shares(spark):
+    from returnscope.plans.reports import monthly_reason_mix
+
+    rows = spark.createDataFrame(
+        [("o1", dt.datetime(2022, 1, 3), 1, "Wrong size", Decimal("3.00")),
+         ("o2", dt.datetime(2022, 1, 9), 1, "Wrong size", Decimal("1.00")),
+         ("o3", dt.datetime(2022, 1, 9), 1, "Changed mind", Decimal("0.00")),
+         ("o4", dt.datetime(2022, 1, 9), 0, "Not Returned", Decimal("0.00")),
+         ("o5", None, 1, "Wrong size", Decimal("5.00"))],
+        "order_id string, order_date timestamp, is_returned int, return_reason string, "
+        "refund_amount decimal(12,2)")
+    got = {(r.order_month, r.return_reason): (r.returns, r.share_of_returns_pct, r.total_refund,
+                                              r.share_of_refund_pct)
+           for r in monthly_reason_mix(rows).collect()}
+    assert got == {("2022-01", "Wrong size"): (2, 66.67, 4.0, 100.0),
+                   ("2022-01", "Changed mind"): (1, 33.33, 0.0, 0.0)}
