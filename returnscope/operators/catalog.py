@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from returnscope.functions.exprs import norm_key, title_words
-from returnscope.functions.joins import bounded_broadcast
 
 # Label for products whose source category is missing or has no English name.
 UNKNOWN_CATEGORY = "Others"
@@ -15,10 +14,13 @@ UNKNOWN_CATEGORY = "Others"
 def clean_category_names(catalog: DataFrame, names: DataFrame) -> DataFrame:
     """product_id and its readable English category: the source name is matched
     trimmed and case-insensitively, then '_' becomes a space and each word is
-    capitalised. Unknown or missing source names become 'Others'."""
+    capitalised. Unknown or missing source names become 'Others'.
+
+    The name list is small, so the planner broadcasts it from its measured
+    size; no hint is needed, and a large list would fall back to a shuffle
+    join on its own."""
     english = names.select(norm_key("product_category_name").alias("category_key"),
                            F.col("product_category_name_english").alias("english"))
-    english = bounded_broadcast(english, max_rows=100_000)
     keyed = catalog.select("product_id",
                            norm_key("product_category_name").alias("category_key"))
     return (keyed.join(english, "category_key", "left")

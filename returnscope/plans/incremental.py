@@ -77,7 +77,11 @@ def merge_late_returns(spark: SparkSession, feeds: Feeds, table_path: str, seen:
                      (F.col("price") + F.col("freight_value") - fields["refund_amount"])
                      .cast("decimal(14,2)").alias("net_revenue")))
     current = spark.read.parquet(table_path)
-    now = current.join(touched, ITEM_KEY, "left_semi")
+    touched_months = (clean_orders(_orders_of(feeds.purchases, touched))
+                      .select(F.coalesce(order_month(), F.lit("unknown")).alias("order_month"))
+                      .distinct())
+    now = (current.join(touched_months, "order_month", "left_semi")
+           .join(touched, ITEM_KEY, "left_semi"))
     same = None
     for c in RETURN_COLUMNS:
         eq = F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))

@@ -4,12 +4,14 @@ One row per distinct item line of a known order that has a product and a
 price, joined with its person, first scored review, first payment type,
 readable category, delivery delay and return fields.
 
-Plan shape: the line side is de-duplicated and joined with the per-item
-approved-request pick on the item key (both sides hashed on the same keys),
-then joined with the order-keyed inputs (orders, review pick, payment pick),
-which all arrive aggregated or hashed by order_id, so those joins share one
-partitioning. Shopper and catalog lookups follow; AQE turns them into
-broadcasts only when their measured size allows, and splits skewed
+Plan shape: every order-keyed input (item lines, orders, the review pick,
+the payment pick, the approved-request pick) is hashed by order_id exactly
+once; the line de-duplication, the per-item request pick and all five joins
+then run on that one partitioning. The item-key join reuses it when
+``spark.sql.requireAllClusterKeysForCoPartition`` is false (the library's
+session default; an order has only a handful of items, so clustering by
+order_id alone cannot skew). Shopper and catalog lookups follow; AQE turns
+them into broadcasts only when their measured size allows and splits skewed
 partitions otherwise.
 """
 
@@ -39,16 +41,17 @@ def order_item_fact(purchases: DataFrame, lines: DataFrame, shoppers: DataFrame,
     scored = first_scored_review(reviews)
     median = median_rating(purchases, lines, scored).scalar()
 
-    items = (distinct_lines(lines)
-             .where(F.col("product_id").isNotNull() & F.col("price").isNotNull())
+    items = (distinct_lines(lines
+                            .where(F.col("product_id").isNotNull() & F.col("price").isNotNull())
+                            .repartition("order_id"))
              .select(*ITEM_KEY, "product_id", "seller_id", "price", "freight_value"))
     people = shoppers.select("customer_id", "customer_unique_id", "customer_city",
                              "customer_state")
     joined = (items
-              .join(first_approved_request(requests), ITEM_KEY, "left")
               .join(orders, "order_id", "inner")
               .join(scored, "order_id", "left")
               .join(first_payment_type(payments), "order_id", "left")
+              .join(first_approved_request(requests.repartition("order_id")), ITEM_KEY, "left")
               .join(people, "customer_id", "left")
               .join(clean_category_names(catalog, category_names), "product_id", "left"))
 

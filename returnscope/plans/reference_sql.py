@@ -18,9 +18,20 @@ DEPENDS: dict[str, list[str]] = {
     "first_review": [],
     "median_rating": ["first_review"],
     "order_details": ["first_review", "median_rating"],
+    "fill_rating_median": ["first_review", "median_rating"],
     "monthly_refund_trend": ["revenue_leakage"],
+    "high_risk_refund_quartiles": ["fraud_analysis"],
+    "value_counts_fraud_flag": ["fraud_analysis"],
 }
 
+# Results computed from the raw feeds alone.
+RAW_ONLY = ["attach_return_fields", "clean_category_names", "days_to_return_range",
+            "dedupe_payments", "dedupe_reviews", "dedupe_return_requests", "donor_reason_pool",
+            "donor_refund_pool", "drop_incomplete_items", "join_orders_items",
+            "late_delivery_flags", "normalize_order_status", "parse_order_dates",
+            "refund_exceeds_payment", "repair_return_days"]
+DEPENDS.update({name: [] for name in RAW_ONLY})
+
 
 def _deps(name: str) -> list[str]:
     return DEPENDS.get(name, ["order_details"])

@@ -13,7 +13,8 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings the library relies on: UTC wall-clock parsing, AQE for runtime
-# re-planning (coalescing, skew splitting, size-checked broadcast).
+# re-planning (coalescing, skew splitting, size-checked broadcast), and no
+# web UI or console progress bars.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -21,6 +22,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Let joins on (order_id, order_item_id) reuse a partitioning by order_id,
+    # so the order-keyed inputs of the fact are shuffled once each.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 

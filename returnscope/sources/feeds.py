@@ -13,7 +13,12 @@ from returnscope.schemas import RAW_FEEDS, RAW_SCHEMAS
 
 
 def read_feed(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """One raw feed as a DataFrame with its declared schema."""
+    """One raw feed as a DataFrame with its declared schema.
+
+    Feed times are UTC; the session time zone is pinned to UTC so that month
+    and year keys and printed times are UTC calendar values.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     schema = RAW_SCHEMAS[name]
     base = base.rstrip("/")
     if fmt == "parquet":
