@@ -15,8 +15,9 @@ UNKNOWN_REASON = "Unknown"
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per return_id (a repeated delivery repeats the whole row)."""
-    return requests.dropDuplicates(["return_id"])
+    """One row per return_id: a repeated delivery repeats the whole row, so
+    removing exact repeats is enough (a hash aggregate without buffers)."""
+    return requests.distinct()
 
 
 def dedupe_return_requests(requests: DataFrame) -> DataFrame:

@@ -22,6 +22,10 @@ DEPENDS: dict[str, list[str]] = {
     "monthly_refund_trend": ["revenue_leakage"],
     "high_risk_refund_quartiles": ["fraud_analysis"],
     "value_counts_fraud_flag": ["fraud_analysis"],
+    "incremental_revenue_leakage": ["revenue_leakage"],
+    "load_marts": ["customer_profile", "product_analysis", "fraud_analysis", "revenue_leakage"],
+    "export_marts_csv": ["customer_profile", "product_analysis", "fraud_analysis",
+                         "revenue_leakage"],
 }
 
 # Results computed from the raw feeds alone.
@@ -29,12 +33,17 @@ RAW_ONLY = ["attach_return_fields", "clean_category_names", "days_to_return_rang
             "dedupe_payments", "dedupe_reviews", "dedupe_return_requests", "donor_reason_pool",
             "donor_refund_pool", "drop_incomplete_items", "join_orders_items",
             "late_delivery_flags", "normalize_order_status", "parse_order_dates",
-            "refund_exceeds_payment", "repair_return_days"]
+            "refund_exceeds_payment", "repair_return_days", "stream_line_dedupe",
+            "stream_return_refunds", "stream_review_ratings", "ingest_raw_sources",
+            "profile_nulls"]
 DEPENDS.update({name: [] for name in RAW_ONLY})
 
 
 def _deps(name: str) -> list[str]:
-    return DEPENDS.get(name, ["order_details"])
+    deps = DEPENDS.get(name, ["order_details"])
+    if name in ("load_marts", "export_marts_csv"):
+        deps = ["order_details", *deps]
+    return deps
 
 
 def text(name: str) -> str:

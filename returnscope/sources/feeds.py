@@ -1,7 +1,8 @@
 """Read the raw marketplace feeds with their declared schemas.
 
-A feed lives at ``{base}/{name}.parquet`` (or ``{base}/{name}.csv`` for the
-header CSV exports the upstream systems produce). Reading is lazy: only the
+A feed lives at ``{base}/{name}.parquet`` (or ``{base}/{name}.csv`` for
+header CSV exports in the dialect of ``sinks.write_csv``: RFC 4180 quoting,
+an unquoted empty field for null, a quoted empty field for empty text). Reading is lazy: only the
 columns a query touches reach the scan, and filters are pushed into it.
 """
 
@@ -24,8 +25,9 @@ def read_feed(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(f"{base}/{name}.parquet")
     if fmt == "csv":
-        return (spark.read.schema(schema).option("header", True)
-                .option("mode", "PERMISSIVE").csv(f"{base}/{name}.csv"))
+        from returnscope.sources.sinks import read_csv
+
+        return read_csv(spark, f"{base}/{name}.csv", schema)
     raise ValueError(f"unknown feed format {fmt!r}")
 
 

@@ -18,8 +18,11 @@ from returnscope.sources.tables import PublishedTable
 
 # CSV dialect used for exports: one header line, RFC 4180 quoting (a quote
 # inside a field is doubled), empty field for null.
+# Text is kept verbatim: Spark's CSV writer trims surrounding spaces unless
+# told otherwise, and raw status and date texts carry meaningful spaces.
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "nullValue": "",
-               "multiLine": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+               "multiLine": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 @dataclass

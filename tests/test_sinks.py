@@ -56,3 +56,18 @@ def test_ingest_is_repeatable(spark, odd):
     for name, read, valid, rejected in first:
         assert read == valid + rejected
     assert_same_rows(first, again)
+
+
+def test_feeds_read_from_header_csv(spark, odd):
+    from returnscope.schemas import RAW_FEEDS
+    from returnscope.sources.feeds import read_feed
+
+    folder = tempfile.mkdtemp(prefix="feeds-csv-", dir="/tmp")
+    for name in RAW_FEEDS:
+        write_csv(read_feed(spark, odd, name), f"{folder}/{name}.csv")
+    for name in RAW_FEEDS:
+        original = read_feed(spark, odd, name)
+        from_csv = read_feed(spark, folder, name, fmt="csv")
+        assert from_csv.schema == original.schema
+        assert_same_rows([tuple(r) for r in from_csv.collect()],
+                         [tuple(r) for r in original.collect()])
