@@ -36,6 +36,13 @@ class PublishedTable:
         manifest = self._manifest()
         return manifest is not None and manifest.where(F.col("version") == version).limit(1).count() > 0
 
+    def version_before(self, version: int) -> int | None:
+        """The newest committed version older than ``version``, if any."""
+        manifest = self._manifest()
+        if manifest is None:
+            return None
+        return manifest.where(F.col("version") < version).agg(F.max("version")).first()[0]
+
     def version_path(self, version: int) -> str:
         return f"{self.path}/data/version={version}"
 

@@ -3,10 +3,14 @@ feed.
 
 The stream keeps each order's first review (earliest created; ties smallest
 review_id, scored before unscored, lowest score) as aggregation state and
-emits only the orders whose pick changed. Each micro-batch merges those
-into the per-order table and recomputes the category averages from it and
-the item lines. A late answer only changes its own order's pick, so it
-counts as if it had arrived on time.
+emits only the orders whose pick may have changed. Each micro-batch merges
+those into the per-order pick table and updates per-category totals (scored
+lines and score sum) by a delta: the changed orders' item lines count with
+their new score and against their old one. Only the changed orders are
+joined to the item lines, so a batch costs its own size plus one pruned scan
+of the lines, not a recompute over all orders. Integer totals keep the
+averages equal to a recompute. A late answer only changes its own order's
+pick, so it counts as if it had arrived on time.
 """
 
 from __future__ import annotations
@@ -49,30 +53,86 @@ def category_ratings(picks: DataFrame, lines: DataFrame, catalog: DataFrame,
             .select("product_category", "scored_lines", half_up("_avg").alias("avg_rating")))
 
 
+def _line_categories(orders: DataFrame, lines: DataFrame, catalog: DataFrame,
+                     category_names: DataFrame) -> DataFrame:
+    """(order_id, product_category) for each distinct item line of ``orders``."""
+    items = distinct_lines(lines.join(orders.select("order_id"), "order_id", "left_semi"))
+    cats = clean_category_names(catalog, category_names)
+    return (items.select("order_id", "product_id")
+            .join(cats, "product_id", "left")
+            .select("order_id", F.coalesce("product_category", F.lit(UNKNOWN_CATEGORY))
+                    .alias("product_category")))
+
+
+def total_changes(new_picks: DataFrame, old_picks: DataFrame | None, lines: DataFrame,
+                  catalog: DataFrame, category_names: DataFrame) -> DataFrame:
+    """Per category, the change in scored lines and score sum when the orders
+    of ``new_picks`` move from their ``old_picks`` score to the new one."""
+    signed = new_picks.select("order_id", "review_score", F.lit(1).alias("sign"))
+    if old_picks is not None:
+        signed = signed.unionByName(
+            old_picks.join(new_picks.select("order_id"), "order_id", "left_semi")
+            .select("order_id", "review_score", F.lit(-1).alias("sign")))
+    signed = signed.where(F.col("review_score").isNotNull())
+    rows = signed.join(_line_categories(new_picks, lines, catalog, category_names), "order_id")
+    return rows.groupBy("product_category").agg(
+        F.sum("sign").cast("long").alias("d_lines"),
+        F.sum(F.col("sign") * F.col("review_score")).cast("long").alias("d_sum"))
+
+
+def apply_changes(totals: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Previous per-category totals plus ``changes``; categories left without
+    a scored line drop out."""
+    if totals is None:
+        merged = changes.select("product_category", F.col("d_lines").alias("scored_lines"),
+                                F.col("d_sum").alias("score_sum"))
+    else:
+        merged = (totals.select("product_category", "scored_lines", "score_sum")
+                  .join(changes, "product_category", "full")
+                  .select("product_category",
+                          (F.coalesce("scored_lines", F.lit(0))
+                           + F.coalesce("d_lines", F.lit(0))).alias("scored_lines"),
+                          (F.coalesce("score_sum", F.lit(0))
+                           + F.coalesce("d_sum", F.lit(0))).alias("score_sum")))
+    avg = F.col("score_sum").cast("double") / F.col("scored_lines").cast("double")
+    return (merged.where(F.col("scored_lines") > 0)
+            .select("product_category", "scored_lines", "score_sum",
+                    half_up(avg).alias("avg_rating")))
+
+
 def start_review_ratings(spark: SparkSession, source_path: str, base: str, state_dir: str,
                          max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
-    """``base`` holds the static feeds (lines, catalog, category names)."""
+    """``base`` holds the static feeds (lines, catalog, category names).
+
+    Batch ``b`` commits version ``b + 1`` of both state tables; a retried
+    batch finds its versions committed (or only the picks) and redoes only
+    what is missing, always from the versions before its own.
+    """
     picks = PublishedTable(spark, state_dir, PICKS)
     result = PublishedTable(spark, state_dir, RESULT)
     feeds = Feeds(spark, base)
 
     def commit(changed: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
+        if result.has_version(version):
+            return
         staged = f"{state_dir}/batches/{version}"
         changed.write.mode("overwrite").parquet(staged)
         changed = spark.read.parquet(staged)
+        previous = picks.version_before(version)
+        old = picks.read(previous) if previous is not None else None
         if not picks.has_version(version):
-            previous = picks.current_version()
             merged = changed
-            if previous is not None:
-                kept = picks.read(previous).join(changed.select("order_id"), "order_id",
-                                                 "left_anti")
-                merged = kept.unionByName(changed)
+            if old is not None:
+                merged = old.join(changed.select("order_id"), "order_id",
+                                  "left_anti").unionByName(changed)
             picks.publish(merged, version=version)
-        result.publish(category_ratings(picks.read(version), feeds.purchase_lines,
-                                        feeds.product_catalog, feeds.category_names),
-                       version=version)
+        before = result.version_before(version)
+        totals = result.read(before) if before is not None else None
+        changes = total_changes(changed, old, feeds.purchase_lines, feeds.product_catalog,
+                                feeds.category_names)
+        result.publish(apply_changes(totals, changes), version=version)
 
     stream = read_feed_stream(spark, "order_reviews", source_path, max_files_per_trigger)
     return start(first_review_updates(stream), "update", commit,
@@ -80,4 +140,5 @@ def start_review_ratings(spark: SparkSession, source_path: str, base: str, state
 
 
 def read_review_ratings(spark: SparkSession, state_dir: str) -> DataFrame:
-    return PublishedTable(spark, state_dir, RESULT).read()
+    return (PublishedTable(spark, state_dir, RESULT).read()
+            .select("product_category", "scored_lines", "avg_rating"))

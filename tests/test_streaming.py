@@ -60,3 +60,42 @@ def test_review_ratings_stream_matches_batch(spark, odd):
         picks, read_feed(spark, odd, "purchase_lines"), read_feed(spark, odd, "product_catalog"),
         read_feed(spark, odd, "category_names"))
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_review_rating_totals_follow_changed_picks(spark):
+    from returnscope.schemas import RAW_SCHEMAS
+
+    lines = spark.createDataFrame([
+        ("o1", 1, "pA", "s1", None, None, None),
+        ("o1", 1, "pA", "s1", None, None, None),  # re-sent copy counts once
+        ("o1", 2, "pB", "s1", None, None, None),
+        ("o2", 1, "pA", "s2", None, None, None),
+        ("o3", 1, "pC", "s2", None, None, None),  # product without a catalog row
+    ], RAW_SCHEMAS["purchase_lines"])
+    catalog = spark.createDataFrame([("pA", "cama", 1, 1, 1, 1), ("pB", "brinq ", 1, 1, 1, 1)],
+                                    RAW_SCHEMAS["product_catalog"])
+    names = spark.createDataFrame([("cama", "bed_bath"), ("brinq", "toys")],
+                                  RAW_SCHEMAS["category_names"])
+    schema = "order_id string, review_score int"
+    steps = [
+        [("o1", 4), ("o2", 2), ("o3", None)],
+        [("o1", 1), ("o2", None), ("o3", 5)],  # a score changes, one is lost, one appears
+        [("o3", None), ("o1", 1)],  # an unchanged pick re-emitted; Others loses its only line
+    ]
+    current: dict[str, int | None] = {}
+    old, totals = None, None
+    for step in steps:
+        changed = spark.createDataFrame(step, schema)
+        changes = review_ratings.total_changes(changed, old, lines, catalog, names)
+        totals = review_ratings.apply_changes(totals, changes)
+        current.update(dict(step))
+        old = spark.createDataFrame(list(current.items()), schema)
+        want = review_ratings.category_ratings(old, lines, catalog, names)
+        assert_same_rows(
+            [tuple(r) for r in totals.select("product_category", "scored_lines",
+                                             "avg_rating").collect()],
+            [tuple(r) for r in want.collect()])
+        if step is steps[1]:
+            assert sorted(tuple(r) for r in want.collect()) == [
+                ("Bed Bath", 1, 1.0), ("Others", 1, 5.0), ("Toys", 1, 1.0)]
+    assert sorted(r[0] for r in totals.collect()) == ["Bed Bath", "Toys"]
