@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from returnscope.functions.exprs import COUNT_DECIMAL, half_up, mean_half_up, pct, price_band
+from returnscope.session import cut_lineage
 
 # Price bands of the item price (lower bound included) used by the reports.
 PRICE_RANGE_EDGES = [50, 100, 200, 500]
@@ -112,9 +113,11 @@ def high_risk_refund_quartiles(fraud: DataFrame, k: int = 20,
 
     Only the top k rows need their position, so the population is never
     sorted in one task: a distributed top-k gives positions 1..k and a scalar
-    count of the population gives the quartile sizes.
+    count of the population gives the quartile sizes. Both read the High
+    Risk rows, which are stored once in the shared folder so the mart (and
+    the fact beneath it) is not computed twice.
     """
-    risky = fraud.where(F.col("fraud_flag") == tier)
+    risky = cut_lineage(fraud.where(F.col("fraud_flag") == tier))
     population = risky.select(F.count(F.lit(1))).scalar()
     top = risky.orderBy(F.desc("total_refund_taken"), F.asc("customer_unique_id")).limit(k)
     pos = F.row_number().over(
@@ -250,12 +253,15 @@ def serial_returner_signals(fact: DataFrame, min_orders: int = 3, min_rate: floa
             .limit(k))
 
 
+def _reason_stats() -> list[Column]:
+    return [_rows().alias("total_returns"),
+            F.sum("price").alias("_price_sum"), F.count("price").alias("_price_n"),
+            F.avg("rating").alias("_rating"), F.sum("refund_amount").alias("_refund"),
+            F.avg("days_to_return").alias("_days")]
+
+
 def _reason_aggregate(returned_rows: DataFrame) -> DataFrame:
-    return returned_rows.groupBy("product_category", "return_reason").agg(
-        _rows().alias("total_returns"),
-        F.sum("price").alias("_price_sum"), F.count("price").alias("_price_n"),
-        F.avg("rating").alias("_rating"), F.sum("refund_amount").alias("_refund"),
-        F.avg("days_to_return").alias("_days"))
+    return returned_rows.groupBy("product_category", "return_reason").agg(*_reason_stats())
 
 
 def _reason_columns() -> list[Column]:
@@ -276,14 +282,23 @@ def fashion_return_reasons(fact: DataFrame) -> DataFrame:
 
 def reason_share_high_return_categories(fact: DataFrame, min_rate: float = 22) -> DataFrame:
     """Return reasons and their share of returns inside categories whose
-    return rate exceeds ``min_rate`` percent."""
-    rates = fact.groupBy("product_category").agg(
-        _rows().alias("_rows"), F.sum("is_returned").alias("_returns"))
-    qualifying = rates.where(_rate_above("_returns", "_rows", min_rate)).select(
-        "product_category", "_returns")
-    rows = fact.where(_returned()).join(qualifying.select("product_category"),
-                                        "product_category", "left_semi")
-    reasons = _reason_aggregate(rows).join(qualifying, "product_category", "inner")
+    return rate exceeds ``min_rate`` percent.
+
+    One pass over the fact: rows are aggregated per (category, returned,
+    reason), and each category's row and return totals come from a window
+    over that small result (a category has only a handful of reasons), so
+    the fact is neither read twice nor joined with itself.
+    """
+    returned = _returned()
+    groups = fact.groupBy("product_category", returned.alias("_returned"),
+                          F.when(returned, F.col("return_reason")).alias("return_reason")
+                          ).agg(*_reason_stats())
+    category = Window.partitionBy("product_category")
+    totals = groups.select(
+        "*", F.sum("total_returns").over(category).alias("_rows"),
+        F.sum(F.when(F.col("_returned"), F.col("total_returns"))).over(category)
+        .alias("_returns"))
+    reasons = totals.where(F.col("_returned") & _rate_above("_returns", "_rows", min_rate))
     return (reasons.select(*_reason_columns(),
                            pct("total_returns", "_returns").alias("reason_pct"))
             .orderBy(F.asc("product_category"), F.desc("total_returns"), "return_reason"))

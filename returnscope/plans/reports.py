@@ -3,7 +3,7 @@ regional and monthly breakdowns, approximate sketches and order roll-ups."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from returnscope.functions.exprs import half_up, mean_half_up, pct
@@ -25,9 +25,11 @@ def _rows() -> Column:
 
 def value_counts_fraud_flag(fraud: DataFrame) -> DataFrame:
     """People per risk tier and their share of all people."""
-    total = fraud.select(F.count(F.lit(1))).scalar()
-    return (fraud.groupBy("fraud_flag").agg(_rows().alias("customers"))
-            .select("fraud_flag", "customers", pct("customers", total).alias("share_pct"))
+    tiers = fraud.groupBy("fraud_flag").agg(_rows().alias("customers"))
+    # The people total is summed over the handful of tier rows, not counted
+    # in a second pass over the mart.
+    everyone = F.sum("customers").over(Window.partitionBy())
+    return (tiers.select("fraud_flag", "customers", pct("customers", everyone).alias("share_pct"))
             .orderBy(F.desc("customers"), "fraud_flag"))
 
 

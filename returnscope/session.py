@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library relies on: UTC wall-clock parsing, AQE for runtime
 # re-planning (coalescing, skew splitting, size-checked broadcast), and no
@@ -79,3 +79,14 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     import uuid
 
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared folder (a reliable
+    checkpoint), for results that are read more than once: later reads scan
+    the stored rows instead of recomputing the plan, and a lost executor
+    does not force a recompute from the raw feeds."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
