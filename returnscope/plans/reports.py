@@ -208,13 +208,18 @@ def repeat_buyer_returns(fact: DataFrame) -> DataFrame:
 
 def quick_fashion_returns(fact: DataFrame, max_days: float = 2) -> DataFrame:
     """Fashion and clothing returns made within ``max_days`` days, per category
-    and reason, with their share of the category's returns."""
-    returned = fact.where((F.col("is_returned") == 1) & _is_fashion())
-    per_category = returned.groupBy("product_category").agg(_rows().alias("_cat_returns"))
-    quick = (returned.where(F.col("days_to_return") <= max_days)
-             .groupBy("product_category", "return_reason")
-             .agg(_rows().alias("quick_returns"), F.sum("refund_amount").alias("_refund")))
-    return (quick.join(per_category, "product_category", "inner")
+    and reason, with their share of the category's returns.
+
+    One pass: returns are aggregated per (category, quick, reason) and each
+    category's return count is a window over that small result."""
+    quick = F.coalesce(F.col("days_to_return") <= max_days, F.lit(False))
+    groups = (fact.where((F.col("is_returned") == 1) & _is_fashion())
+              .groupBy("product_category", quick.alias("_quick"),
+                       F.when(quick, F.col("return_reason")).alias("return_reason"))
+              .agg(_rows().alias("quick_returns"), F.sum("refund_amount").alias("_refund")))
+    category_returns = F.sum("quick_returns").over(Window.partitionBy("product_category"))
+    return (groups.withColumn("_cat_returns", category_returns)
+            .where(F.col("_quick"))
             .select("product_category", "return_reason", "quick_returns",
                     half_up("_refund").alias("total_refund"),
                     pct("quick_returns", "_cat_returns").alias("share_of_category_returns_pct")))
