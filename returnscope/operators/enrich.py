@@ -48,8 +48,10 @@ def draw(targets: DataFrame, pool: DataFrame, pool_key: str, value: Column, name
     """``targets`` with a column ``name`` holding ``value`` of one pool row
     drawn per target row (every pool row equally likely)."""
     target_key = target_key or ITEM_KEY
-    indexed = dense_index(pool.select(pool_key, value.alias(name)), pool_key)
-    size = indexed.select(F.count(F.lit(1))).scalar()
+    values = pool.select(pool_key, value.alias(name))
+    indexed = dense_index(values, pool_key)
+    # The index keeps every pool row, so its size is the pool's row count.
+    size = values.select(F.count(F.lit(1))).scalar()
     picked = targets.withColumn(f"_{name}_idx", seeded_index(seed, name, target_key, size))
     return (picked.join(indexed.select(F.col("_idx").alias(f"_{name}_idx"), name),
                         f"_{name}_idx", "left")
@@ -128,8 +130,7 @@ def donor_reason_pool(survey: DataFrame) -> DataFrame:
     """Survey reasons as stored, with their count and share of non-null reasons."""
     from returnscope.functions.exprs import pct
 
-    pool = reason_pool(survey)
-    total = pool.select(F.count(F.lit(1))).scalar()
-    return (pool.groupBy(F.col("Return_Reason").alias("return_reason"))
+    everyone = F.sum("responses").over(Window.partitionBy())
+    return (reason_pool(survey).groupBy(F.col("Return_Reason").alias("return_reason"))
             .agg(F.count(F.lit(1)).alias("responses"))
-            .select("return_reason", "responses", pct("responses", total).alias("share_pct")))
+            .select("return_reason", "responses", pct("responses", everyone).alias("share_pct")))
