@@ -225,14 +225,20 @@ def serial_returner_signals(fact: DataFrame, min_orders: int = 3, min_rate: floa
                             k: int = 20) -> DataFrame:
     """People with at least ``min_orders`` orders who return at least
     ``min_rate`` of their items: the k who took the most refund, with their
-    category and reason habits. Rows without a person form one group."""
+    category and reason habits. Rows without a person form one group.
+
+    Categories come from a fixed name list, so a person's category sets stay
+    small even for the row group without a person; counting them as set
+    sizes leaves orders as the only distinct count, which Spark plans as a
+    two-step aggregate instead of multiplying every row per distinct count.
+    """
     agg = fact.groupBy("customer_unique_id").agg(
         _rows().alias("_rows"),
         F.count_distinct("order_id").alias("total_orders"),
         F.sum("is_returned").alias("total_returns"),
-        F.count_distinct("product_category").alias("categories_ordered"),
-        F.count_distinct(F.when(_returned(), F.col("product_category")))
-        .alias("categories_returned"),
+        F.size(F.collect_set("product_category")).cast("long").alias("categories_ordered"),
+        F.size(F.collect_set(F.when(_returned(), F.col("product_category"))))
+        .cast("long").alias("categories_returned"),
         F.sum("refund_amount").alias("_refund"),
         F.sum("price").alias("_price_sum"), F.count("price").alias("_price_n"),
         F.avg("rating").alias("_rating"),
