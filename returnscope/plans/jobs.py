@@ -406,3 +406,7 @@ def churn_model(spark: SparkSession, base: str) -> DataFrame:
 
 def monthly_reason_mix(spark: SparkSession, base: str) -> DataFrame:
     return reports.monthly_reason_mix(_fact(spark, base))
+
+
+def seller_return_reason_mix(spark: SparkSession, base: str) -> DataFrame:
+    return reports.seller_return_reason_mix(_fact(spark, base))

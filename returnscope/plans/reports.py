@@ -254,3 +254,30 @@ def monthly_reason_mix(fact: DataFrame) -> DataFrame:
                     pct("returns", "_month_returns").alias("share_of_returns_pct"),
                     half_up("_refund").alias("total_refund"),
                     pct("_refund", "_month_refund").alias("share_of_refund_pct")))
+
+
+def seller_return_reason_mix(fact: DataFrame, min_rows: int = 50) -> DataFrame:
+    """Each return reason's count, refund and share of a seller's returned
+    rows, for sellers with more than ``min_rows`` rows, next to the seller's
+    rows and return rate: sellers whose returns gather on one reason point
+    to a listing or quality problem.
+
+    One pass: rows are aggregated per (seller, returned, reason) and each
+    seller's totals are windows over that small result, so the marketplace
+    seller holding a large share of lines is a handful of rows by then.
+    """
+    returned = F.col("is_returned") == 1
+    groups = fact.groupBy("seller_id", returned.alias("_returned"),
+                          F.when(returned, F.col("return_reason")).alias("return_reason")
+                          ).agg(_rows().alias("returns"), F.sum("refund_amount").alias("_refund"))
+    seller = Window.partitionBy("seller_id")
+    totals = groups.select(
+        "*", F.sum("returns").over(seller).alias("seller_rows"),
+        F.sum(F.when(F.col("_returned"), F.col("returns"))).over(seller).alias("_seller_returns"))
+    return (totals.where(F.col("_returned") & (F.col("seller_rows") > min_rows))
+            .select("seller_id", "return_reason", "returns",
+                    half_up("_refund").alias("total_refund"),
+                    pct("returns", "_seller_returns").alias("share_of_seller_returns_pct"),
+                    "seller_rows",
+                    pct("_seller_returns", "seller_rows").alias("seller_return_rate_pct"))
+            .orderBy("seller_id", F.desc("returns"), "return_reason"))
