@@ -410,3 +410,7 @@ def monthly_reason_mix(spark: SparkSession, base: str) -> DataFrame:
 
 def seller_return_reason_mix(spark: SparkSession, base: str) -> DataFrame:
     return reports.seller_return_reason_mix(_fact(spark, base))
+
+
+def review_score_after_return(spark: SparkSession, base: str) -> DataFrame:
+    return reports.review_score_after_return(_fact(spark, base))

@@ -281,3 +281,21 @@ def seller_return_reason_mix(fact: DataFrame, min_rows: int = 50) -> DataFrame:
                     "seller_rows",
                     pct("_seller_returns", "seller_rows").alias("seller_return_rate_pct"))
             .orderBy("seller_id", F.desc("returns"), "return_reason"))
+
+
+def review_score_after_return(fact: DataFrame) -> DataFrame:
+    """Per category, the average rating of kept and of returned item rows
+    and the gap between the two rounded averages (kept minus returned): a
+    large gap says returns there come with unhappy reviews. Ratings are the
+    fact's (the order's first scored review, else the median rating)."""
+    returned = F.col("is_returned") == 1
+    agg = fact.groupBy("product_category").agg(
+        F.count(F.when(~returned, 1)).alias("kept_rows"),
+        F.count(F.when(returned, 1)).alias("returned_rows"),
+        F.avg(F.when(~returned, F.col("rating"))).alias("_kept"),
+        F.avg(F.when(returned, F.col("rating"))).alias("_returned"))
+    kept, back = half_up("_kept"), half_up("_returned")
+    gap = (kept.cast("decimal(5,2)") - back.cast("decimal(5,2)")).cast("double")
+    return agg.select("product_category", "kept_rows", "returned_rows",
+                      kept.alias("kept_avg_rating"), back.alias("returned_avg_rating"),
+                      gap.alias("rating_gap"))
