@@ -25,6 +25,10 @@ DEFAULT_CONF = {
     # Let joins on (order_id, order_item_id) reuse a partitioning by order_id,
     # so the order-keyed inputs of the fact are shuffled once each.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Checkpoint files Spark wrote for a result are removed once nothing
+    # refers to that result any more, so repeated reports do not pile up
+    # data in the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
