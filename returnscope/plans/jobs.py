@@ -414,3 +414,8 @@ def seller_return_reason_mix(spark: SparkSession, base: str) -> DataFrame:
 
 def review_score_after_return(spark: SparkSession, base: str) -> DataFrame:
     return reports.review_score_after_return(_fact(spark, base))
+
+
+def customer_risk_changes(spark: SparkSession, base: str) -> DataFrame:
+    feeds = Feeds(spark, base)
+    return reports.customer_risk_changes(fact_from_feeds(feeds), feeds.return_requests)

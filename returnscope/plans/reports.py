@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from returnscope.functions.exprs import half_up, mean_half_up, pct
-from returnscope.operators.orders import distinct_lines
+from returnscope.functions.exprs import half_up, mean_half_up, pct, risk_tier
+from returnscope.operators.orders import RETURN_STATUSES, distinct_lines
 from returnscope.operators.returns import ITEM_KEY, distinct_requests, is_approved
 from returnscope.plans.business import _is_fashion
 from returnscope.plans.marts import order_month
@@ -299,3 +299,35 @@ def review_score_after_return(fact: DataFrame) -> DataFrame:
     return agg.select("product_category", "kept_rows", "returned_rows",
                       kept.alias("kept_avg_rating"), back.alias("returned_avg_rating"),
                       gap.alias("rating_gap"))
+
+
+def customer_risk_changes(fact: DataFrame, requests: DataFrame, late_days: int = 30,
+                          high: float = 0.7, medium: float = 0.4) -> DataFrame:
+    """People whose risk tier differs between the on-time view and the final
+    view of their returns. The on-time view counts an item as returned when
+    its order was canceled or unavailable or an approved request for it
+    reached the feed within ``late_days`` days of being made; the final view
+    is the fact's, with every request that has arrived. Both views cover the
+    same item rows, so a changed tier is due to late requests alone.
+
+    One extra join on the item key (the items with an on-time approved
+    request) and one grouped aggregate per person.
+    """
+    in_time = F.col("ingested_at") <= F.col("requested_at") + F.expr(
+        f"INTERVAL {int(late_days)} DAYS")
+    on_time = (requests.where(is_approved() & in_time)
+               .select(*ITEM_KEY).distinct().withColumn("_on_time", F.lit(True)))
+    flag = (F.col("order_status").isin(*RETURN_STATUSES) | F.col("_on_time").isNotNull())
+    agg = (fact.where(F.col("customer_unique_id").isNotNull())
+           .join(on_time, ITEM_KEY, "left")
+           .groupBy("customer_unique_id")
+           .agg(_rows().alias("total_orders"),
+                F.sum(F.when(flag, 1).otherwise(0)).alias("returns_on_time"),
+                F.sum("is_returned").alias("returns_final")))
+    before = risk_tier("returns_on_time", "total_orders", high, medium)
+    after = risk_tier("returns_final", "total_orders", high, medium)
+    return (agg.select("customer_unique_id", "total_orders", "returns_on_time", "returns_final",
+                       (F.col("returns_final") - F.col("returns_on_time")).alias("late_returns"),
+                       before.alias("risk_tier_on_time"), after.alias("risk_tier_final"))
+            .where(F.col("risk_tier_on_time") != F.col("risk_tier_final"))
+            .orderBy("customer_unique_id"))
