@@ -419,3 +419,7 @@ def review_score_after_return(spark: SparkSession, base: str) -> DataFrame:
 def customer_risk_changes(spark: SparkSession, base: str) -> DataFrame:
     feeds = Feeds(spark, base)
     return reports.customer_risk_changes(fact_from_feeds(feeds), feeds.return_requests)
+
+
+def return_window_days(spark: SparkSession, base: str) -> DataFrame:
+    return reports.return_window_days(_fact(spark, base))

@@ -331,3 +331,28 @@ def customer_risk_changes(fact: DataFrame, requests: DataFrame, late_days: int =
                        before.alias("risk_tier_on_time"), after.alias("risk_tier_final"))
             .where(F.col("risk_tier_on_time") != F.col("risk_tier_final"))
             .orderBy("customer_unique_id"))
+
+
+def return_window_days(fact: DataFrame) -> DataFrame:
+    """Per category, over returned rows whose days to return are known: the
+    median and 90th percentile of the buyer's days to return, of calendar
+    days from purchase to delivery and of the two together (purchase to
+    return request), to size return windows per category.
+
+    Percentiles are exact (linear interpolation between neighbours); each
+    keeps one value->count map per category, bounded by the distinct day
+    counts, so no category's rows are gathered or sorted in one task.
+    """
+    rows = fact.where((F.col("is_returned") == 1) & F.col("days_to_return").isNotNull())
+    delivery = F.datediff(F.to_date("delivery_date"), F.to_date("order_date")).cast("double")
+    total = delivery + F.col("days_to_return")
+    p = F.lit(0.5), F.lit(0.9)
+    return (rows.groupBy("product_category")
+            .agg(_rows().alias("returns"),
+                 F.percentile("days_to_return", p[0]).alias("p50_days_to_return"),
+                 F.percentile("days_to_return", p[1]).alias("p90_days_to_return"),
+                 F.percentile(delivery, p[0]).alias("p50_delivery_days"),
+                 F.percentile(delivery, p[1]).alias("p90_delivery_days"),
+                 F.percentile(total, p[0]).alias("p50_purchase_to_return_days"),
+                 F.percentile(total, p[1]).alias("p90_purchase_to_return_days"))
+            .orderBy("product_category"))
