@@ -4,10 +4,15 @@ document, piece or hit, with checksums in place of long texts and id lists."""
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnscope.llm import byte_bpe, packing
+from returnscope.llm import byte_bpe, jaccard_join, packing, pseudonyms, quality_classifier
+from returnscope.llm import quality_rules, substring_dedup
+
+PSEUDONYM_KEY = "spark.returnscope.pseudonymKey"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,3 +32,53 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return jaccard_join.similar_documents(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier one has."""
+    return substring_dedup.remove_repeated_passages(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The key in the session setting ``spark.returnscope.pseudonymKey``; when
+    it is unset, a new one, which links equal values within this run only."""
+    return spark.conf.get(PSEUDONYM_KEY, None) or secrets.token_hex(16)
+
+
+def personal_data_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with personal data replaced by keyed pseudonyms."""
+    return pseudonyms.pseudonymise(_table(spark, folder, "documents"), pseudonym_key(spark)).select(
+        "doc_id", "text")
+
+
+def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, label``: 1 for texts of good quality. A fifth of the ids is
+    held out, so that accuracy can be measured on them."""
+    return (_table(spark, folder, "labels").where(~_held_out(5, 0))
+            .select("doc_id", F.col("quality").alias("label")))
+
+
+def _held_out(parts: int, part: int):
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score and class of every document by the learned classifier."""
+    docs = _table(spark, folder, "documents")
+    weights = quality_classifier.train(docs, quality_labels(spark, folder))
+    return quality_classifier.score(docs, weights).select(
+        "doc_id", _held_out(5, 0).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document; trusted are
+    the documents labelled as good and not toxic."""
+    trusted = _table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
+    return quality_rules.judge(_table(spark, folder, "documents"), trusted)
