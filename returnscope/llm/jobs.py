@@ -9,8 +9,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnscope.llm import byte_bpe, jaccard_join, packing, pseudonyms, quality_classifier
-from returnscope.llm import quality_rules, substring_dedup
+from returnscope.llm import byte_bpe, jaccard_join, language_id, licenses, packing, pseudonyms
+from returnscope.llm import quality_classifier, quality_rules, substring_dedup, vector_search
 
 PSEUDONYM_KEY = "spark.returnscope.pseudonymKey"
 
@@ -82,3 +82,22 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     the documents labelled as good and not toxic."""
     trusted = _table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
     return quality_rules.judge(_table(spark, folder, "documents"), trusted)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    vectors = _table(spark, folder, "embeddings")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = _table(spark, folder, "documents")
+    model = language_id.train(docs.where(~_held_out(4, 2)))
+    return language_id.predict(docs, model).select(
+        "doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence found in every document."""
+    return licenses.scan(_table(spark, folder, "documents"))
