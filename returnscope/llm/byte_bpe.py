@@ -20,13 +20,15 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from returnscope.llm.worker_memory import remembered
+
 # The split pattern that belongs to the rank files; \s is written out because
 # the separators U+001C to U+001F are no white space here.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
            rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # Chunks of text remembered per Python worker with their ids.
-REMEMBERED_CHUNKS = 1_000_000
+REMEMBERED_CHUNKS = 800_000
 
 
 def default_ranks() -> str:
@@ -149,15 +151,9 @@ class ByteBpe:
         return b"".join(out)
 
 
-_coders: dict[int, ByteBpe] = {}
-
-
 def _worker_coder(data: bytes) -> ByteBpe:
     """One coder per Python worker, kept between tasks."""
-    key = hash(data)
-    if key not in _coders:
-        _coders[key] = ByteBpe(read_ranks(data))
-    return _coders[key]
+    return remembered(("byte bpe", hash(data)), lambda: ByteBpe(read_ranks(data)))
 
 
 def _ranks_file(df: DataFrame, ranks_file: str | None):

@@ -5,14 +5,13 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-# Words remembered per Python worker, each with its hash (about 100 MB).
-REMEMBERED_WORDS = 1_000_000
+from returnscope.llm.worker_memory import remembered
+
+# Words remembered per Python worker, each with its hash (about 110 MB).
+REMEMBERED_WORDS = 600_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 SECOND = np.uint64(0xBF58476D1CE4E5B9)
 
-_known: dict[bytes, int] = {}
-
-
 def words_of(text: str | None, lower: bool = False) -> list[bytes]:
     """Words between ASCII white space (space and U+0009 to U+000D)."""
     data = (text or "").encode()
@@ -20,13 +19,14 @@ def words_of(text: str | None, lower: bool = False) -> list[bytes]:
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
+    known = remembered("word hashes", dict)
     try:
-        return np.fromiter(map(_known.__getitem__, words), np.uint64, len(words))
+        return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     except KeyError:
-        if len(_known) > REMEMBERED_WORDS:
-            _known.clear()
-        _known.update((w, xxhash.xxh3_64_intdigest(w)) for w in set(words) if w not in _known)
-        return np.fromiter(map(_known.__getitem__, words), np.uint64, len(words))
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        known.update((w, xxhash.xxh3_64_intdigest(w)) for w in set(words) if w not in known)
+        return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from returnscope.llm.hashing import words_of
+from returnscope.llm.worker_memory import remembered
 
 SLOTS = 1 << 18
 # About so many texts are learned from, chosen by a hash of their id.
@@ -200,9 +201,6 @@ class Reader:
         return out
 
 
-_readers: dict[int, Reader] = {}
-
-
 def predict(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray]) -> DataFrame:
     """``doc_id, lang_pred, score`` per row: the language with the largest
     share of the text's words, and that share. Null texts and texts without a
@@ -211,15 +209,13 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray]) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, weights, change = shared.value
-        key = zlib.crc32(np.ascontiguousarray(weights)) if names else 0
-        if key not in _readers:
-            _readers.clear()
-            _readers[key] = Reader(weights, change)
+        key = "languages", zlib.crc32(np.ascontiguousarray(weights)) if names else 0
+        reader = remembered(key, lambda: Reader(weights, change))
         for whole in batches:
             for start in range(0, whole.num_rows, 2000):
                 batch = whole.slice(start, 2000)
                 if names:
-                    shares = _readers[key].shares(batch.column(1).to_pylist())
+                    shares = reader.shares(batch.column(1).to_pylist())
                     best, score = shares.argmax(1), shares.max(1)
                 else:
                     best = score = np.zeros(len(batch))

@@ -22,13 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from returnscope.session import cut_lineage
+from returnscope.llm.stored import stored
+from returnscope.llm.worker_memory import remembered
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
 GROUP_ROWS = 50_000
-# Words remembered per Python worker, each with its token ids (about 200 MB).
-REMEMBERED_WORDS = 1_000_000
+# Words remembered per Python worker, each with its token ids (about 170 MB).
+REMEMBERED_WORDS = 800_000
 
 # Words of Latin letters, perhaps with a full stop or comma. The tokenizer's
 # normalisation only lower-cases them and it splits off the sign, so they can
@@ -95,15 +96,9 @@ class WordTokenizer:
             return b"".join(map(self._known.__getitem__, words))
 
 
-_tokenizers: dict[int, WordTokenizer] = {}
-
-
 def _worker_tokenizer(definition: str) -> WordTokenizer:
     """One tokenizer per Python worker, kept between tasks."""
-    key = hash(definition)
-    if key not in _tokenizers:
-        _tokenizers[key] = WordTokenizer(definition)
-    return _tokenizers[key]
+    return remembered(("tokenizer", hash(definition)), lambda: WordTokenizer(definition))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = CAPACITY,
@@ -187,7 +182,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_rows: int = GROUP_RO
     sequence follow each other without a gap from offset 0. An empty table
     gives an empty result; a length outside 1..``capacity`` is an error.
     """
-    rows = cut_lineage(pieces.drop("sequence_id", "offset"))
+    rows = stored(pieces.drop("sequence_id", "offset"))
     groups = max(1, -(-rows.count() // group_rows))
     at = rows.columns.index("length")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from returnscope.llm.hashing import words_of
+from returnscope.llm.worker_memory import remembered
 
 SLOTS = 1 << 20
 # About so many labelled texts are learned from, chosen by a hash of their id;
@@ -30,9 +31,8 @@ UPDATES = 16_000
 # Step size, its offset, and the L1 and L2 penalties.
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.02
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 400_000
 PARTS = re.compile(rb"(.*?)([!-/:-@\[-`{-~]*)", re.DOTALL).fullmatch
-_known: dict[bytes, tuple[int, int, int]] = {}
 
 
 def _parts(word: bytes) -> tuple[int, int, int]:
@@ -47,21 +47,22 @@ def _parts(word: bytes) -> tuple[int, int, int]:
 
 def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers and values of a text; none if it has no word."""
-    words = words_of(text)
-    if len(_known) > REMEMBERED_WORDS:
-        _known.clear()
+    words, known = words_of(text), remembered("word parts", dict)
+    if len(known) > REMEMBERED_WORDS:
+        known.clear()
     for word in set(words):
-        if word not in _known:
-            _known[word] = _parts(word)
+        if word not in known:
+            known[word] = _parts(word)
     if not words:
-        return np.zeros(0, np.int64), np.zeros(0)
-    parts = np.array([_known[w] for w in words], np.uint64)
+        return np.zeros(0, np.int32), np.zeros(0, np.float32)
+    parts = np.array([known[w] for w in words], np.uint64)
     pairs = parts[:-1] * np.uint64(0x9E3779B1) + parts[1:] + np.uint64(11)
     pairs[parts[:-1] == parts[1:]] = 7      # a repeat is the same feature for all words
     pairs += np.arange(3, dtype=np.uint64)
     hashed = np.concatenate([parts.ravel(), pairs.ravel()]) * np.uint64(0x9E3779B97F4A7C15)
     found, counts = np.unique(hashed >> np.uint64(44), return_counts=True)
-    return found.astype(np.int64), counts / np.sqrt((counts.astype(float) ** 2).sum())
+    return found.astype(np.int32), (
+        counts / np.sqrt((counts.astype(float) ** 2).sum())).astype(np.float32)
 
 
 class Leader:
