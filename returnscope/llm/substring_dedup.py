@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from returnscope.llm.hashing import run_hashes, word_hashes, words_of
-from returnscope.llm.packed_text import packed_texts, unpacked
-from returnscope.session import cut_lineage
+from returnscope.llm.packed_text import packed_texts, passing, unpacked
+from returnscope.llm.stored import in_filter, key_filter, stored
 
 WINDOW = 50
 PERIOD = 31
@@ -47,8 +47,9 @@ def _batch(ids: list, hashes: list[np.ndarray], places: list[np.ndarray]) -> pa.
          pa.array(np.concatenate(places).astype(np.int64))], names=["hash", "doc_id", "place"])
 
 
-def _anchors(docs: DataFrame) -> DataFrame:
-    """Hashes of the anchors of every text that has a window."""
+def _anchors(docs: DataFrame, wanted=None) -> DataFrame:
+    """Hashes of the anchors of every text that has a window; with a filter
+    ``wanted`` only those that pass it."""
     cover = np.array(COVER)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,8 +63,15 @@ def _anchors(docs: DataFrame) -> DataFrame:
                         continue
                     at = (np.arange(0, len(hashes), PERIOD)[:, None] + cover).ravel()
                     at = at[at <= len(hashes) - ANCHOR]
+                    own = run_hashes(hashes, ANCHOR)[at]
+                    if wanted is None:
+                        own, first = np.unique(own, return_index=True)
+                        at = at[first]
+                    else:
+                        some = in_filter(wanted.value, own.view(np.int64))
+                        own, at = own[some], at[some]
                     ids.append(doc_id)
-                    found.append(run_hashes(hashes, ANCHOR)[at])
+                    found.append(own)
                     places.append(at + _tag(hashes))
                 yield _batch(ids, found[1:] or found, places[1:] or places) if ids else \
                     _batch([0], found, places)
@@ -126,29 +134,41 @@ def remove_repeated_passages(docs: DataFrame, only_changed: bool = False) -> Dat
     are kept whole. Rows repeated under one id count as one document: they
     take nothing from each other and lose the same words.
     """
-    anchors = _anchors(docs)
-    near = cut_lineage(_by_document(anchors.join(_shared(anchors), "hash")))
-    texts = packed_texts(docs)
-    windows = cut_lineage(_windows(texts.join(near, "doc_id")))
-    repeated = windows.join(_shared(windows), "hash").where("doc_id > low")
+    repeated = _anchors(docs).groupBy("hash").count().where("count > 1").select("hash")
+    anchors = _anchors(docs, key_filter(repeated))
+    near = stored(_by_document(anchors.join(_shared(anchors), "hash")))
+    texts = packed_texts(docs, key_filter(near.select("doc_id")))
+    windows = stored(_windows(texts.join(near, "doc_id")))
+    places = stored(_by_document(windows.join(_shared(windows), "hash").where("doc_id > low")))
+    changed = key_filter(places.select("doc_id"))
+
+    def cut(text: str | None, places: pa.Scalar | None) -> tuple[int, int, str]:
+        words, n = words_of(text), 0
+        total = len(words)
+        if places is not None and places.is_valid:
+            gone = _covered(_own(places, _tag(word_hashes(words))), WINDOW, total)
+            n = int(gone.sum())
+            words = [w for w, x in zip(words, gone.tolist()) if not x]
+        return total, n, b" ".join(words).decode()
+
+    def rows(ids: pa.Array, found: list[tuple[int, int, str]]) -> pa.RecordBatch:
+        n_words, n_removed, kept = zip(*found) if found else ((), (), ())
+        return pa.RecordBatch.from_arrays(
+            [ids, pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
+             pa.array(kept, pa.string())], names=["doc_id", "n_words", "n_removed", "kept"])
+
+    def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = unpacked(batch.column("packed"), batch.column("size"))
+            yield rows(batch.column("doc_id"), list(map(cut, texts, batch.column("places"))))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text, places in zip(unpacked(batch.column("packed"), batch.column("size")),
-                                    batch.column("places")):
-                words, n = words_of(text), 0
-                total = len(words)
-                if places.is_valid:
-                    gone = _covered(_own(places, _tag(word_hashes(words))), WINDOW, total)
-                    n = int(gone.sum())
-                    words = [w for w, x in zip(words, gone.tolist()) if not x]
-                rows.append((total, n, b" ".join(words).decode()))
-            n_words, n_removed, kept = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n_words, pa.int64()),
-                 pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())],
-                names=["doc_id", "n_words", "n_removed", "kept"])
-
-    return (texts.join(_by_document(repeated), "doc_id", "inner" if only_changed else "left")
-            .mapInArrow(run, "doc_id long, n_words long, n_removed long, kept string"))
+            batch = batch.filter(pa.array(~passing(changed.value, batch.column(0))))
+            yield rows(batch.column(0), [cut(t.as_py(), None) for t in batch.column(1)])
+
+    schema = "doc_id long, n_words long, n_removed long, kept string"
+    joined = packed_texts(docs, changed).join(places, "doc_id", "inner" if only_changed else "left")
+    out = joined.mapInArrow(shortened, schema)
+    return out if only_changed else out.unionByName(
+        docs.select("doc_id", "text").mapInArrow(whole, schema))
