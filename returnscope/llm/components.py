@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from returnscope.session import cut_lineage
+from returnscope.llm.stored import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     the logarithm of the longest path. Each round's links are stored in the
     shared folder.
     """
-    edges = cut_lineage(
+    edges = stored(
         links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct())
     before = None
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         edges = _star(both, F.col("b") > F.col("a"))
-        edges = cut_lineage(_star(edges, F.lit(True)))
+        edges = stored(_star(edges, F.lit(True)))
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 

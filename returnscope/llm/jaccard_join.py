@@ -5,15 +5,15 @@ similarity of at least ``percent`` / 100. The join is exact and works with a
 token-group matrix:
 
 1. Documents with equal sets are collapsed to the one with the smallest id.
-2. Of each set only as many shingles are looked at as guarantee that two
-   linked sets have one of them in common (a fifth of them at 80 percent),
-   rare ones first. Documents that share one are put into groups of similar
-   documents, by the smallest document they share one with; large groups are
-   cut into parts of about ``group_docs``.
-3. The matrix holds each group's union of these shingles. Only groups with a
-   common shingle are held against each other, and there a document is
-   compared with the members only if its overlap with the whole group's
-   shingles could reach the threshold.
+2. Of each set only a part is looked at, rare shingles first: as many as
+   guarantee that the parts of two linked sets have at least a tenth of the
+   smaller set in common (three tenths of them at 80 percent). Documents that
+   share a shingle are put into groups of similar documents, by the smallest
+   document they share one with; large groups are cut into parts of about
+   ``group_docs``.
+3. The matrix holds each group's union of these shingles. A document's overlap
+   with the union bounds its overlap with every member, so a group is opened
+   only for documents that have enough shingles in common with it.
 
 No task sees more than two groups, and each comparison returns a spanning
 tree of its links instead of all of them.
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from returnscope.llm.components import connected_components
 from returnscope.llm.hashing import run_hashes, word_hashes, words_of
 from returnscope.llm.packed_text import packed_texts, unpacked
-from returnscope.session import cut_lineage
+from returnscope.llm.stored import in_filter, key_filter, stored
 
 WIDTH = 5
 PERCENT = 80
@@ -85,8 +85,8 @@ def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 if len(shingles) and len(own):
                     at = np.minimum(np.searchsorted(shingles, own), len(shingles) - 1)
                     own = own[np.lexsort((own, np.where(shingles[at] == own, numbers[at], 0)))]
-                first.append(own[:len(own) + 1 - -(-len(own) * percent // 100)].view(np.int64)
-                             if len(own) else own.view(np.int64))
+                spare = len(own) - -(-len(own) * percent // 100)
+                first.append(own[:spare + 1 + len(own) // 10].view(np.int64))
             ends = np.cumsum([0, *map(len, first)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(size, pa.int64()),
@@ -99,6 +99,21 @@ def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
         run, "doc_id long, n_shingles long, set_hash long, looked_at array<long>")
 
 
+def _passing(chosen: DataFrame, repeated) -> DataFrame:
+    """``doc_id, shingle`` of the shingles that pass the filter ``repeated``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            shingles = lists.flatten().to_numpy()
+            ids = np.repeat(batch.column(0).to_numpy(), lists.value_lengths().to_numpy())
+            some = in_filter(repeated.value, shingles)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(shingles[some])],
+                                             names=["doc_id", "shingle"])
+
+    return chosen.select("doc_id", "looked_at").mapInArrow(run, "doc_id long, shingle long")
+
+
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Numbers of common shingles of each left and each right set."""
     shared = np.intersect1d(np.unique(np.concatenate(left)), np.unique(np.concatenate(right)))
@@ -122,6 +137,8 @@ def links_between(queries: list[np.ndarray], group: list[np.ndarray],
                   percent: int) -> list[tuple[int, int]]:
     """Pairs (query, member) of linked sets. A query is compared with the
     members only if it has enough shingles in common with all of them."""
+    if not queries or not group:
+        return []
     union = np.unique(np.concatenate(group))
     need = [-(-len(q) * percent // 100) for q in queries]
     opened = [i for i, q in enumerate(queries)
@@ -167,30 +184,36 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, width: int = WIDT
     and link with nothing. Repeated rows are each returned; different texts
     under one id count as one document that has the links of both.
     """
-    sets = cut_lineage(_sets(docs, width, percent))
+    sets = stored(_sets(docs, width, percent))
     # One document stands for all with the same set.
-    chosen = cut_lineage(
+    chosen = stored(
         sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_hash", "n_shingles")
         .agg(F.min(F.struct("doc_id", "looked_at")).alias("first"))
         .select("set_hash", "n_shingles", "first.*"))
-    looked_at = chosen.select("doc_id", F.explode("looked_at").alias("shingle"))
+    repeated = (chosen.select(F.explode("looked_at").alias("shingle")).groupBy("shingle").count()
+                .where("count > 1").select("shingle"))
+    looked_at = _passing(chosen, key_filter(repeated))
     shared = (looked_at.groupBy("shingle")
               .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
               .where("low < high").select("shingle", "low"))
-    near = cut_lineage(looked_at.join(shared, "shingle"))
+    near = stored(looked_at.join(shared, "shingle"))
 
     home = near.groupBy("doc_id").agg(F.min("low").alias("home"))
     parts = home.groupBy("home").agg(F.ceil(F.count("*") / group_docs).alias("parts"))
-    members = cut_lineage(home.join(parts, "home").select(
-        "doc_id", F.xxhash64("home", F.expr("pmod(xxhash64(doc_id), parts)")).alias("group")))
-    matrix = cut_lineage(near.join(members, "doc_id").select("shingle", "group").distinct())
-    other = matrix.withColumnRenamed("group", "other")
-    pairs = (matrix.join(other, "shingle").where("group <= other")
-             .select(F.col("group").alias("first"), F.col("other").alias("second")).distinct())
-    opened = pairs.select("first", "second", F.explode(F.array_distinct(
-        F.array("first", "second"))).alias("group"))
-    texts = packed_texts(docs).dropDuplicates(["doc_id", "packed"]).join(members, "doc_id")
-    links = (texts.join(opened, "group").groupBy("first", "second")
+    groups = home.join(parts, "home").select(
+        "doc_id", F.xxhash64("home", F.expr("pmod(xxhash64(doc_id), parts)")).alias("group"))
+    # The smaller one of two linked sets has at least ``percent`` of the larger.
+    need = F.floor(F.floor(F.col("n_shingles") * percent / 100) / 10) + 1
+    own = stored(near.select("doc_id", "shingle").join(groups, "doc_id").join(
+        chosen.select("doc_id", need.alias("need")).dropDuplicates(["doc_id"]), "doc_id"))
+    matrix = own.select("shingle", F.col("group").alias("other")).distinct()
+    opened = stored(own.join(matrix, "shingle").groupBy("doc_id", "group", "other", "need").count()
+                    .where("count >= need")
+                    .select("doc_id", "group", F.least("group", "other").alias("first"),
+                            F.greatest("group", "other").alias("second")))
+    texts = packed_texts(docs, key_filter(opened.select("doc_id"))).dropDuplicates(
+        ["doc_id", "packed"])
+    links = (texts.join(opened, "doc_id").groupBy("first", "second")
              .applyInArrow(_compare(width, percent), "a long, b long"))
 
     found = connected_components(links)
