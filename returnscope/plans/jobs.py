@@ -238,11 +238,20 @@ def refund_exceeds_payment(spark: SparkSession, base: str) -> DataFrame:
     return reports.refund_exceeds_payment(f.purchase_lines, f.return_requests)
 
 
-# Publishing: each call writes below a new folder of the shared work folder.
+# Publishing. The session setting spark.returnscope.target names the folder that
+# published tables and exports go to; each run then replaces what the last one
+# left there. Without it, and for all other jobs, a call writes below a new
+# folder of the shared work folder.
+
+TARGET = "spark.returnscope.target"
+
 
 def _run_root(spark: SparkSession, purpose: str) -> str:
     from returnscope.session import new_run_dir
 
+    target = spark.conf.get(TARGET, None)
+    if target and purpose in ("warehouse", "export"):
+        return f"{target.rstrip('/')}/{purpose}"
     return new_run_dir(spark, purpose)
 
 

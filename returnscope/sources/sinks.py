@@ -8,6 +8,7 @@ rows with the declared schema.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -24,6 +25,8 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "nullValue": "",
                "multiLine": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class WarehouseTarget:
@@ -62,8 +65,8 @@ def load_tables(spark: SparkSession, builders: dict[str, Callable[[], DataFrame]
                 target) -> DataFrame:
     """Write each built table to ``target`` and report a status per table.
 
-    A failing table is reported as 'failed' with 0 rows; the others are still
-    written.
+    A failing table is reported as 'failed' with 0 rows and its cause is
+    logged; the others are still written.
     """
     report = []
     for name, build in builders.items():
@@ -71,6 +74,7 @@ def load_tables(spark: SparkSession, builders: dict[str, Callable[[], DataFrame]
             rows = target.write(spark, name, build())
             report.append((name, int(rows), "ok"))
         except Exception:
+            log.exception("table %s could not be written", name)
             report.append((name, 0, "failed"))
     return spark.createDataFrame(report, "table_name string, rows_written bigint, status string")
 

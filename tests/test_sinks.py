@@ -71,3 +71,28 @@ def test_feeds_read_from_header_csv(spark, odd):
         assert from_csv.schema == original.schema
         assert_same_rows([tuple(r) for r in from_csv.collect()],
                          [tuple(r) for r in original.collect()])
+
+
+def test_named_target_is_replaced_by_each_run(spark, data_root, tmp_path):
+    from returnscope.plans import jobs
+    from returnscope.sources.tables import PublishedTable
+
+    spark.conf.set(jobs.TARGET, str(tmp_path))
+    try:
+        for folder in ("sf0.01", "sf0.001"):
+            rows = jobs.build_revenue_leakage(spark, f"{data_root}/{folder}").collect()
+            stored = PublishedTable(spark, f"{tmp_path}/warehouse", "revenue_leakage")
+            assert sorted(map(str, stored.read().collect())) == sorted(map(str, rows))
+        assert stored.current_version() == 2
+    finally:
+        spark.conf.unset(jobs.TARGET)
+
+
+def test_cause_of_a_failed_table_is_logged(spark, caplog):
+    from returnscope.sources.sinks import WarehouseTarget, load_tables
+
+    def broken():
+        raise ValueError("no such feed")
+
+    assert load_tables(spark, {"t": broken}, WarehouseTarget("unused")).first()["status"] == "failed"
+    assert "no such feed" in caplog.text
