@@ -45,15 +45,17 @@ def order_item_fact(purchases: DataFrame, lines: DataFrame, shoppers: DataFrame,
                             .where(F.col("product_id").isNotNull() & F.col("price").isNotNull())
                             .repartition("order_id"))
              .select(*ITEM_KEY, "product_id", "seller_id", "price", "freight_value"))
+    # One row per key, so that the planner leaves out lookups a report does not use.
     people = shoppers.select("customer_id", "customer_unique_id", "customer_city",
-                             "customer_state")
+                             "customer_state").dropDuplicates(["customer_id"])
+    categories = clean_category_names(catalog, category_names).dropDuplicates(["product_id"])
     joined = (items
               .join(orders, "order_id", "inner")
               .join(scored, "order_id", "left")
               .join(first_payment_type(payments), "order_id", "left")
               .join(first_approved_request(requests.repartition("order_id")), ITEM_KEY, "left")
               .join(people, "customer_id", "left")
-              .join(clean_category_names(catalog, category_names), "product_id", "left"))
+              .join(categories, "product_id", "left"))
 
     delay, late = delivery_delay()
     fields = return_fields()
