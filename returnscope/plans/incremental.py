@@ -3,13 +3,15 @@
 Both jobs recompute from all requests seen so far for just the affected
 items or months, so repeating a batch or restarting after a stop yields the
 same table (nothing is added as a delta, so nothing can be counted twice).
-Tables are partitioned by purchase month and written with dynamic partition
-overwrite: only the partitions that change are rewritten.
+Tables are kept by purchase month: only months whose rows change are written,
+and readers switch to them at once when all are complete. A run that finds its
+table already there goes on from it instead of building it again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,9 @@ from returnscope.operators.returns import ITEM_KEY, first_approved_request, retu
 from returnscope.plans.marts import build_revenue_leakage, order_month
 from returnscope.plans.order_details import fact_from_feeds
 from returnscope.schemas import ORDER_DETAILS_COLUMNS
+from returnscope.session import cut_lineage
 from returnscope.sources.feeds import Feeds
+from returnscope.sources.tables import MonthlyTable
 
 DEFAULT_CUTOFF = dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc)
 RETURN_COLUMNS = ["is_returned", "return_reason", "days_to_return", "refund_amount",
@@ -48,9 +52,10 @@ def split_by_ingest(requests: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF,
     return early, [late.where(slice_no == i) for i in range(batches)]
 
 
-def _write_months(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("order_month").parquet(path))
+def _late_batches(table: MonthlyTable, batches: list[DataFrame]) -> list[DataFrame]:
+    """All late requests at once for a table that exists, as some of them may
+    be in it already; otherwise batch by batch."""
+    return [reduce(DataFrame.unionByName, batches)] if table.versions() else batches
 
 
 def _with_month(df: DataFrame) -> DataFrame:
@@ -61,10 +66,10 @@ def _orders_of(purchases: DataFrame, items: DataFrame) -> DataFrame:
     return purchases.join(items.select("order_id").distinct(), "order_id", "left_semi")
 
 
-def merge_late_returns(spark: SparkSession, feeds: Feeds, table_path: str, seen: DataFrame,
-                       batch: DataFrame, staging: str) -> int:
-    """Merge one batch of late requests into the order_details table at
-    ``table_path``; returns the number of lines whose return fields changed."""
+def merge_late_returns(feeds: Feeds, table: MonthlyTable, seen: DataFrame,
+                       batch: DataFrame) -> int:
+    """Merge one batch of late requests into the order_details ``table``;
+    returns the number of lines whose return fields changed."""
     touched = batch.select(*ITEM_KEY).distinct()
     orders = clean_orders(_orders_of(feeds.purchases, touched)).select("order_id", "order_status")
     items = (distinct_lines(feeds.purchase_lines).join(touched, ITEM_KEY, "left_semi")
@@ -76,7 +81,7 @@ def merge_late_returns(spark: SparkSession, feeds: Feeds, table_path: str, seen:
              .select(*ITEM_KEY, *[e.alias(n) for n, e in fields.items()],
                      (F.col("price") + F.col("freight_value") - fields["refund_amount"])
                      .cast("decimal(14,2)").alias("net_revenue")))
-    current = spark.read.parquet(table_path)
+    current = table.read()
     touched_months = (clean_orders(_orders_of(feeds.purchases, touched))
                       .select(F.coalesce(order_month(), F.lit("unknown")).alias("order_month"))
                       .distinct())
@@ -89,8 +94,7 @@ def merge_late_returns(spark: SparkSession, feeds: Feeds, table_path: str, seen:
     changed = (fresh.alias("n").join(now.alias("o"), ITEM_KEY, "inner").where(~same)
                .select(*ITEM_KEY, *[F.col(f"n.{c}").alias(c) for c in RETURN_COLUMNS],
                        F.col("o.order_month").alias("order_month")))
-    changed.write.mode("overwrite").parquet(f"{staging}/changed")
-    changed = spark.read.parquet(f"{staging}/changed")
+    changed = cut_lineage(changed)
     n_changed = changed.count()
     if n_changed == 0:
         return 0
@@ -102,8 +106,7 @@ def merge_late_returns(spark: SparkSession, feeds: Feeds, table_path: str, seen:
                          *ITEM_KEY,
                          *[F.when(F.col("x.order_month").isNotNull(), F.col(f"x.{c}"))
                            .otherwise(F.col(f"c.{c}")).alias(c) for c in RETURN_COLUMNS]))
-    rewritten.write.mode("overwrite").parquet(f"{staging}/months")
-    _write_months(spark.read.parquet(f"{staging}/months"), table_path)
+    table.replace_months(rewritten)
     return n_changed
 
 
@@ -113,21 +116,23 @@ def upsert_late_returns(spark: SparkSession, base: str, root: str,
     merge the later ones batch by batch; returns the merged return fields of
     every line."""
     feeds = Feeds(spark, base)
-    early, late_batches = split_by_ingest(feeds.return_requests, cutoff, batches)
-    table_path = f"{root}/order_details"
-    start = _with_month(fact_from_feeds(feeds, early).select(*ORDER_DETAILS_COLUMNS))
-    start.write.mode("overwrite").partitionBy("order_month").parquet(table_path)
+    early, late = split_by_ingest(feeds.return_requests, cutoff, batches)
+    table = MonthlyTable(spark, f"{root}/order_details")
+    late = _late_batches(table, late)
+    if not table.versions():
+        table.replace_months(_with_month(
+            fact_from_feeds(feeds, early).select(*ORDER_DETAILS_COLUMNS)))
     seen = early
-    for i, batch in enumerate(late_batches):
+    for batch in late:
         seen = seen.unionByName(batch)
-        merge_late_returns(spark, feeds, table_path, seen, batch, f"{root}/_staging/{i}")
-    return spark.read.parquet(table_path).select(*ITEM_KEY, *RETURN_COLUMNS)
+        merge_late_returns(feeds, table, seen, batch)
+    return table.read().select(*ITEM_KEY, *RETURN_COLUMNS)
 
 
-def refresh_leakage_months(spark: SparkSession, feeds: Feeds, table_path: str,
-                           seen: DataFrame, batch: DataFrame) -> None:
-    """Recompute and rewrite only the purchase months holding items of
-    ``batch``, from all requests seen so far."""
+def refresh_leakage_months(spark: SparkSession, feeds: Feeds, table: MonthlyTable,
+                           seen: DataFrame, batch: DataFrame) -> list[str]:
+    """Recompute the purchase months holding items of ``batch`` from all
+    requests seen so far; writes and returns only those whose row changes."""
     touched_orders = batch.select("order_id").distinct()
     months = (feeds.purchases.join(touched_orders, "order_id", "left_semi")
               .select(F.date_format(parse_ts("order_purchase_timestamp"), "yyyy-MM")
@@ -141,21 +146,24 @@ def refresh_leakage_months(spark: SparkSession, feeds: Feeds, table_path: str,
     scoped = Feeds(spark, feeds.base, feeds.fmt)
     scoped._cache["purchases"] = month_orders
     fresh = build_revenue_leakage(fact_from_feeds(scoped, seen))
-    _write_months(fresh, table_path)
+    same = [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in LEAKAGE_COLUMNS]
+    changed = cut_lineage(fresh.alias("n").join(table.read().alias("o"), same, "left_anti"))
+    return table.replace_months(changed) if changed.count() else []
 
 
 def incremental_revenue_leakage(spark: SparkSession, base: str, root: str,
                                 cutoff: dt.datetime = DEFAULT_CUTOFF,
                                 batches: int = 2) -> DataFrame:
     """Monthly leakage built from the requests ingested before ``cutoff``,
-    then kept current batch by batch by rewriting only the touched months."""
+    then kept current batch by batch by rewriting only the months that change."""
     feeds = Feeds(spark, base)
-    early, late_batches = split_by_ingest(feeds.return_requests, cutoff, batches)
-    table_path = f"{root}/revenue_leakage"
-    build_revenue_leakage(fact_from_feeds(feeds, early)).write.mode("overwrite") \
-        .partitionBy("order_month").parquet(table_path)
+    early, late = split_by_ingest(feeds.return_requests, cutoff, batches)
+    table = MonthlyTable(spark, f"{root}/revenue_leakage")
+    late = _late_batches(table, late)
+    if not table.versions():
+        table.replace_months(build_revenue_leakage(fact_from_feeds(feeds, early)))
     seen = early
-    for batch in late_batches:
+    for batch in late:
         seen = seen.unionByName(batch)
-        refresh_leakage_months(spark, feeds, table_path, seen, batch)
-    return spark.read.parquet(table_path).select(*LEAKAGE_COLUMNS)
+        refresh_leakage_months(spark, feeds, table, seen, batch)
+    return table.read().select(*LEAKAGE_COLUMNS)

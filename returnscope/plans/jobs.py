@@ -250,7 +250,7 @@ def _run_root(spark: SparkSession, purpose: str) -> str:
     from returnscope.session import new_run_dir
 
     target = spark.conf.get(TARGET, None)
-    if target and purpose in ("warehouse", "export"):
+    if target and purpose in ("warehouse", "export", "upsert", "leakage"):
         return f"{target.rstrip('/')}/{purpose}"
     return new_run_dir(spark, purpose)
 

@@ -5,11 +5,17 @@ A table is a folder ``<root>/<name>`` holding one sub-folder per version
 versions. A new version is written completely first; appending its manifest
 row is the commit, so a reader never sees a half-written table. Writing the
 same version number again (a retried micro-batch, a rerun) is a no-op.
+
+A table that changes month by month is a ``MonthlyTable``: its manifest names
+the version that holds each month, so an update writes only the months that
+change and a stop at any point leaves the table as it was before or after.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -75,3 +81,51 @@ class PublishedTable:
         ).withColumn("committed_at", F.current_timestamp())
         commit.coalesce(1).write.mode("append").parquet(f"{self.path}/manifest")
         return version, rows
+
+
+class MonthlyTable:
+    """A table of which single months (column ``order_month``, never null) are
+    replaced.
+
+    New months are written beside the old ones, in a folder of their own. One
+    appended manifest file then switches readers to all of them at once."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _manifest(self) -> list[Row]:
+        """Month, version and folder of what is current: a row per month."""
+        try:
+            manifest = self.spark.read.parquet(f"{self.path}/manifest")
+        except AnalysisException:
+            return []
+        return (manifest.groupBy("order_month")
+                .agg(F.max(F.struct("version", "written")).alias("last"))
+                .select("order_month", "last.*").collect())
+
+    def versions(self) -> dict[str, int]:
+        """The version that holds each month; empty if nothing is committed."""
+        return {r.order_month: r.version for r in self._manifest()}
+
+    def read(self) -> DataFrame:
+        folders = [f"{self.path}/data/written={r.written}/order_month={r.order_month}"
+                   for r in self._manifest()]
+        if not folders:
+            raise FileNotFoundError(f"{self.path} has no committed month")
+        return (self.spark.read.option("basePath", f"{self.path}/data").parquet(*folders)
+                .withColumn("order_month", F.col("order_month").cast("string")).drop("written"))
+
+    def replace_months(self, df: DataFrame) -> list[str]:
+        """Put the months in ``df`` in place of the table's; returns them."""
+        version = max(self.versions().values(), default=0) + 1
+        written = f"v{version}-{uuid.uuid4().hex}"
+        folder = f"{self.path}/data/written={written}"
+        df.write.partitionBy("order_month").parquet(folder)
+        commit = (self.spark.read.parquet(folder)
+                  .select(F.col("order_month").cast("string")).distinct()
+                  .withColumns({"version": F.lit(version), "written": F.lit(written)}))
+        months = sorted(r.order_month for r in commit.collect())
+        if months:
+            commit.coalesce(1).write.mode("append").parquet(f"{self.path}/manifest")
+        return months

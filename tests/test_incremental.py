@@ -1,32 +1,61 @@
 """Late-arriving return requests: merged and refreshed tables must equal a
-full rebuild, and repeating a batch must change nothing."""
+full rebuild, and repeating a batch or going on after a stop must change nothing."""
 
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from returnscope.operators.returns import ITEM_KEY
 from returnscope.plans import incremental, jobs
 from returnscope.sources.feeds import Feeds
+from returnscope.sources.tables import MonthlyTable
 from tests.compare import assert_same_rows
 
 RETURN_COLS = incremental.RETURN_COLUMNS
 
 
-def test_upsert_late_returns_equals_rebuild(spark, sf001):
+def _rows(df):
+    return [tuple(r) for r in df.collect()]
+
+
+def test_upsert_late_returns_equals_rebuild_also_after_a_stop(spark, sf001, monkeypatch):
     root = tempfile.mkdtemp(prefix="upsert-", dir="/tmp")
-    merged = incremental.upsert_late_returns(spark, sf001, root)
-    full = jobs.order_details(spark, sf001).select(*ITEM_KEY, *RETURN_COLS)
-    assert_same_rows([tuple(r) for r in merged.collect()], [tuple(r) for r in full.collect()])
+    full = _rows(jobs.order_details(spark, sf001).select(*ITEM_KEY, *RETURN_COLS))
+
+    # The run stops after its first update has written files but not committed them.
+    whole, calls = MonthlyTable.replace_months, []
+
+    def stopping(table, df):
+        calls.append(1)
+        if len(calls) == 2:
+            df.limit(1).write.partitionBy("order_month").parquet(f"{table.path}/data/written=v2")
+            raise RuntimeError("stopped")
+        return whole(table, df)
+
+    monkeypatch.setattr(MonthlyTable, "replace_months", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        incremental.upsert_late_returns(spark, sf001, root)
+    monkeypatch.undo()
+    table = MonthlyTable(spark, f"{root}/order_details")
+    assert table.read().count() == len(full)
 
-    feeds = Feeds(spark, sf001)
-    requests = feeds.return_requests
-    changed = incremental.merge_late_returns(spark, feeds, f"{root}/order_details", requests,
-                                             requests, f"{root}/_staging/again")
-    assert changed == 0
+    assert_same_rows(_rows(incremental.upsert_late_returns(spark, sf001, root)), full)
+    requests = Feeds(spark, sf001).return_requests
+    assert incremental.merge_late_returns(Feeds(spark, sf001), table, requests, requests) == 0
 
 
-def test_incremental_leakage_equals_rebuild(spark, sf001):
+def test_incremental_leakage_equals_rebuild_and_writes_only_changed_months(spark, sf001):
     root = tempfile.mkdtemp(prefix="leakage-", dir="/tmp")
     kept = incremental.incremental_revenue_leakage(spark, sf001, root, batches=3)
     full = jobs.revenue_leakage(spark, sf001)
     assert kept.columns == full.columns
-    assert_same_rows([tuple(r) for r in kept.collect()], [tuple(r) for r in full.collect()])
+    assert_same_rows(_rows(kept), _rows(full))
+
+    table, feeds = MonthlyTable(spark, f"{root}/revenue_leakage"), Feeds(spark, sf001)
+    before = table.versions()
+    rejected = feeds.return_requests.where(F.lower(F.trim("return_status")) == "rejected")
+    assert rejected.count() > 0
+    assert incremental.refresh_leakage_months(spark, feeds, table, feeds.return_requests,
+                                              rejected) == []
+    assert table.versions() == before
