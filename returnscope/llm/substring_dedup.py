@@ -135,7 +135,7 @@ def remove_repeated_passages(docs: DataFrame, only_changed: bool = False) -> Dat
     take nothing from each other and lose the same words.
     """
     repeated = _anchors(docs).groupBy("hash").count().where("count > 1").select("hash")
-    anchors = _anchors(docs, key_filter(repeated))
+    anchors = stored(_anchors(docs, key_filter(repeated)))
     near = stored(_by_document(anchors.join(_shared(anchors), "hash")))
     texts = packed_texts(docs, key_filter(near.select("doc_id")))
     windows = stored(_windows(texts.join(near, "doc_id")))
