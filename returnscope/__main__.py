@@ -15,7 +15,8 @@ from returnscope.session import get_session
 def main(argv: list[str]) -> int:
     if len(argv) < 2 or not hasattr(jobs, argv[0]) or argv[0].startswith("_"):
         names = sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
-                       and n not in {"DataFrame", "SparkSession", "Feeds", "fact_from_feeds"})
+                       and n not in {"DataFrame", "SparkSession", "Feeds", "PublishedTable",
+                                    "fact_from_feeds"})
         print("usage: python -m returnscope <job> <feeds folder> [rows]")
         print("jobs: " + ", ".join(names))
         return 2

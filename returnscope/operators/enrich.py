@@ -18,9 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from returnscope.functions.exprs import norm_key
 from returnscope.functions.sampling import seeded_index, seeded_uniform
-from returnscope.operators.orders import RETURN_STATUSES, distinct_lines
+from returnscope.operators.orders import RETURN_STATUSES, clean_orders, distinct_lines
 
 ITEM_KEY = ["order_id", "order_item_id"]
 DEFAULT_SEED = 42
@@ -58,17 +57,23 @@ def draw(targets: DataFrame, pool: DataFrame, pool_key: str, value: Column, name
             .drop(f"_{name}_idx"))
 
 
+def return_flag(status: Column, seed: int = DEFAULT_SEED,
+                probability: float = RETURN_PROBABILITY) -> Column:
+    """Stand-in return flag of an item row: lines of cancelled or unavailable
+    orders are returns, others with ``probability``, drawn per line."""
+    drawn = seeded_uniform(seed, "is_returned", ITEM_KEY) < probability
+    return F.when(status.isin(*RETURN_STATUSES) | drawn, 1).otherwise(0)
+
+
 def simulate_return_flag(purchases: DataFrame, lines: DataFrame,
                          seed: int = DEFAULT_SEED,
                          probability: float = RETURN_PROBABILITY) -> DataFrame:
-    """Each distinct line of a known order with a stand-in return flag:
-    cancelled/unavailable orders are returns, other lines are returns with
-    ``probability``, drawn independently per line from ``seed``."""
-    orders = purchases.select("order_id", norm_key("order_status").alias("_status"))
+    """Each distinct line of a known order with its ``order_date`` and a
+    stand-in return flag."""
+    orders = clean_orders(purchases).select("order_id", "order_date", "order_status")
     items = distinct_lines(lines).join(orders, "order_id", "inner")
-    draw_u = seeded_uniform(seed, "is_returned", ITEM_KEY)
-    flag = F.when(F.col("_status").isin(*RETURN_STATUSES) | (draw_u < probability), 1).otherwise(0)
-    return items.withColumn("is_returned", flag).drop("_status")
+    return items.withColumn("is_returned", return_flag(F.col("order_status"), seed, probability)
+                            ).drop("order_status")
 
 
 def reason_pool(survey: DataFrame) -> DataFrame:
@@ -81,49 +86,69 @@ def refund_pool(ledger: DataFrame) -> DataFrame:
             .select("txn_id", (-F.col("Refunds")).cast("decimal(12,2)").alias("refund")))
 
 
-def enrich_return_reason(flags: DataFrame, survey: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    drawn = draw(flags, reason_pool(survey), "response_id", F.col("Return_Reason"),
+# Each ``add_`` function adds drawn columns to item rows that have a return flag.
+
+def add_return_reason(rows: DataFrame, survey: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    drawn = draw(rows, reason_pool(survey), "response_id", F.col("Return_Reason"),
                  "drawn_reason", seed)
-    return drawn.select(*ITEM_KEY, F.when(F.col("is_returned") == 1, F.col("drawn_reason"))
-                        .otherwise(F.lit("Not Returned")).alias("return_reason"))
+    return drawn.withColumn("return_reason", F.when(F.col("is_returned") == 1, F.col("drawn_reason"))
+                            .otherwise(F.lit("Not Returned"))).drop("drawn_reason")
+
+
+def add_days_to_return(rows: DataFrame, survey: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    pool = survey.where(F.col("Days_to_Return").isNotNull())
+    drawn = draw(rows, pool, "response_id", F.col("Days_to_Return"), "drawn_days", seed)
+    return drawn.withColumn("days_to_return", F.when(F.col("is_returned") == 1, F.abs("drawn_days"))
+                            .otherwise(F.lit(0.0))).drop("drawn_days")
+
+
+def add_refund(rows: DataFrame, ledger: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Refund drawn from refunds paid out, independent of price; net revenue
+    is price + freight - refund."""
+    drawn = draw(rows, refund_pool(ledger), "txn_id", F.col("refund"), "drawn_refund", seed)
+    refund = (F.when(F.col("is_returned") == 1, F.round("drawn_refund", 2))
+              .otherwise(F.lit(0)).cast("decimal(12,2)"))
+    return (drawn.withColumn("refund_amount", refund)
+            .withColumn("net_revenue", (F.col("price") + F.col("freight_value")
+                                        - F.col("refund_amount")).cast("decimal(14,2)"))
+            .drop("drawn_refund"))
+
+
+def add_demographics(rows: DataFrame, survey: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Age, gender and discount drawn separately per item row."""
+    for column, name in (("User_Age", "customer_age"), ("User_Gender", "customer_gender"),
+                         ("Discount_Applied", "discount_applied")):
+        rows = draw(rows, survey.where(F.col(column).isNotNull()), "response_id",
+                    F.col(column), name, seed)
+    return rows.withColumn("customer_age", F.col("customer_age").cast("int"))
+
+
+def add_churn(rows: DataFrame, activity: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    pool = activity.where(F.col("Churn").isNotNull())
+    return draw(rows, pool, "activity_id", F.col("Churn").cast("int"), "churn", seed)
+
+
+def enrich_return_reason(flags: DataFrame, survey: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    return add_return_reason(flags, survey, seed).select(*ITEM_KEY, "return_reason")
 
 
 def enrich_days_to_return(flags: DataFrame, survey: DataFrame,
                           seed: int = DEFAULT_SEED) -> DataFrame:
-    pool = survey.where(F.col("Days_to_Return").isNotNull())
-    drawn = draw(flags, pool, "response_id", F.col("Days_to_Return"), "drawn_days", seed)
-    return drawn.select(*ITEM_KEY, F.when(F.col("is_returned") == 1, F.abs("drawn_days"))
-                        .otherwise(F.lit(0.0)).alias("days_to_return"))
+    return add_days_to_return(flags, survey, seed).select(*ITEM_KEY, "days_to_return")
 
 
 def enrich_demographics(flags: DataFrame, survey: DataFrame,
                         seed: int = DEFAULT_SEED) -> DataFrame:
-    """Age, gender and discount drawn separately per item row."""
-    out = draw(flags, survey.where(F.col("User_Age").isNotNull()), "response_id",
-               F.col("User_Age"), "customer_age", seed)
-    out = draw(out, survey.where(F.col("User_Gender").isNotNull()), "response_id",
-               F.col("User_Gender"), "customer_gender", seed)
-    out = draw(out, survey.where(F.col("Discount_Applied").isNotNull()), "response_id",
-               F.col("Discount_Applied"), "discount_applied", seed)
-    return out.select(*ITEM_KEY, F.col("customer_age").cast("int").alias("customer_age"),
-                      "customer_gender", "discount_applied")
+    return add_demographics(flags, survey, seed).select(
+        *ITEM_KEY, "customer_age", "customer_gender", "discount_applied")
 
 
 def enrich_refund(flags: DataFrame, ledger: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Refund drawn from refunds paid out, independent of price; net revenue
-    is price + freight - refund."""
-    drawn = draw(flags, refund_pool(ledger), "txn_id", F.col("refund"), "drawn_refund", seed)
-    refund = (F.when(F.col("is_returned") == 1, F.round("drawn_refund", 2))
-              .otherwise(F.lit(0)).cast("decimal(12,2)"))
-    return drawn.select(*ITEM_KEY, refund.alias("refund_amount"),
-                        (F.col("price") + F.col("freight_value") - refund)
-                        .cast("decimal(14,2)").alias("net_revenue"))
+    return add_refund(flags, ledger, seed).select(*ITEM_KEY, "refund_amount", "net_revenue")
 
 
 def enrich_churn(flags: DataFrame, activity: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    pool = activity.where(F.col("Churn").isNotNull())
-    drawn = draw(flags, pool, "activity_id", F.col("Churn"), "churn", seed)
-    return drawn.select(*ITEM_KEY, F.col("churn").cast("int").alias("churn"))
+    return add_churn(flags, activity, seed).select(*ITEM_KEY, "churn")
 
 
 def donor_reason_pool(survey: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from returnscope.session import cut_lineage
+
 TRAIN_BEFORE = dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc)
 ENCODED = ["product_category", "seller_id", "payment_method", "customer_state"]
 NUMERIC = ["price", "freight_value", "delivery_delay_days"]
@@ -35,9 +37,10 @@ def target_encode(df: DataFrame, train: DataFrame, column: str, label: str,
 
 def return_propensity(fact: DataFrame, train_before: dt.datetime = TRAIN_BEFORE) -> DataFrame:
     """Probability that each item row is returned, from a logistic regression
-    trained on rows purchased before ``train_before``."""
-    rows = fact.select("order_id", "order_item_id", "is_returned", "order_date",
-                       *ENCODED, *NUMERIC)
+    trained on rows purchased before ``train_before``. The columns it needs
+    are stored once: rates, training and scoring all read them."""
+    rows = cut_lineage(fact.select("order_id", "order_item_id", "is_returned", "order_date",
+                                   *ENCODED, *NUMERIC))
     rows = rows.withColumn("in_test", ~(F.col("order_date") < F.lit(train_before))
                            | F.col("order_date").isNull())
     rows = rows.withColumn("customer_state", F.upper(F.trim("customer_state")))

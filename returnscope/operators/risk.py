@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from returnscope.functions.exprs import pct, risk_tier
+from returnscope.session import cut_lineage
 
 
 def customer_fraud_tier(fact: DataFrame, high: float = 0.7, medium: float = 0.4) -> DataFrame:
@@ -13,8 +14,11 @@ def customer_fraud_tier(fact: DataFrame, high: float = 0.7, medium: float = 0.4)
 
     The per-person rate is aggregated (partially, map-side) and joined back on
     the person key, which is safe for a person holding a large share of rows;
-    rows without a person get nulls.
+    rows without a person get nulls. The needed columns are stored once, so
+    the fact is not computed for each side of that join.
     """
+    fact = cut_lineage(fact.select("order_id", "order_item_id", "customer_unique_id",
+                                   "is_returned"))
     per_person = fact.where(F.col("customer_unique_id").isNotNull()).groupBy(
         "customer_unique_id").agg(F.count(F.lit(1)).alias("_rows"),
                                   F.sum("is_returned").alias("_returns"))

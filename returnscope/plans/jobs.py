@@ -14,6 +14,7 @@ from returnscope.plans import business, marts, reports
 from returnscope.plans.order_details import fact_from_feeds
 from returnscope.schemas import ORDER_DETAILS_COLUMNS
 from returnscope.sources.feeds import Feeds
+from returnscope.sources.tables import PublishedTable
 
 
 def _fact(spark: SparkSession, base: str) -> DataFrame:
@@ -24,62 +25,76 @@ def _order_details(spark: SparkSession, base: str) -> DataFrame:
     return _fact(spark, base).select(*ORDER_DETAILS_COLUMNS)
 
 
+# The session setting spark.returnscope.warehouse names a folder of published
+# tables. Reports then read its order_details instead of building the fact from
+# the feeds each time; those that need more columns still build it.
+
+WAREHOUSE = "spark.returnscope.warehouse"
+
+
+def _details(spark: SparkSession, base: str) -> DataFrame:
+    stored = spark.conf.get(WAREHOUSE, None)
+    if stored:
+        return PublishedTable(spark, stored, "order_details").read()
+    return _fact(spark, base)
+
+
 # Fact-table based business questions.
 
 def health_check(spark: SparkSession, base: str) -> DataFrame:
-    return business.health_check(_fact(spark, base))
+    return business.health_check(_details(spark, base))
 
 
 def category_return_rank(spark: SparkSession, base: str) -> DataFrame:
-    return business.category_return_rank(_fact(spark, base))
+    return business.category_return_rank(_details(spark, base))
 
 
 def high_risk_refund_quartiles(spark: SparkSession, base: str) -> DataFrame:
-    return business.high_risk_refund_quartiles(marts.build_fraud_analysis(_fact(spark, base)))
+    return business.high_risk_refund_quartiles(marts.build_fraud_analysis(_details(spark, base)))
 
 
 def price_range_performance(spark: SparkSession, base: str) -> DataFrame:
-    return business.price_range_performance(_fact(spark, base))
+    return business.price_range_performance(_details(spark, base))
 
 
 def category_price_band_counts(spark: SparkSession, base: str) -> DataFrame:
-    return business.category_price_band_counts(_fact(spark, base))
+    return business.category_price_band_counts(_details(spark, base))
 
 
 def category_price_band_rates(spark: SparkSession, base: str) -> DataFrame:
-    return business.category_price_band_rates(_fact(spark, base))
+    return business.category_price_band_rates(_details(spark, base))
 
 
 def high_return_categories(spark: SparkSession, base: str) -> DataFrame:
-    return business.high_return_categories(_fact(spark, base))
+    return business.high_return_categories(_details(spark, base))
 
 
 def category_band_breakdown(spark: SparkSession, base: str) -> DataFrame:
-    return business.category_band_breakdown(_fact(spark, base))
+    return business.category_band_breakdown(_details(spark, base))
 
 
 def quick_return_categories(spark: SparkSession, base: str) -> DataFrame:
-    return business.quick_return_categories(_fact(spark, base))
+    return business.quick_return_categories(_details(spark, base))
 
 
 def serial_returner_signals(spark: SparkSession, base: str) -> DataFrame:
-    return business.serial_returner_signals(_fact(spark, base))
+    return business.serial_returner_signals(_details(spark, base))
 
 
 def fashion_return_reasons(spark: SparkSession, base: str) -> DataFrame:
-    return business.fashion_return_reasons(_fact(spark, base))
+    return business.fashion_return_reasons(_details(spark, base))
 
 
 def reason_share_high_return_categories(spark: SparkSession, base: str) -> DataFrame:
-    return business.reason_share_high_return_categories(_fact(spark, base))
+    return business.reason_share_high_return_categories(_details(spark, base))
 
 
 def seller_performance(spark: SparkSession, base: str) -> DataFrame:
-    return business.seller_performance(_fact(spark, base))
+    return business.seller_performance(_details(spark, base))
 
 
 def monthly_refund_trend(spark: SparkSession, base: str) -> DataFrame:
-    return business.monthly_refund_trend(marts.build_revenue_leakage(_fact(spark, base)))
+    return business.monthly_refund_trend(marts.build_revenue_leakage(_details(spark, base)))
 
 
 # Marts (computed; the publishing jobs in ``publish`` write them).
@@ -156,7 +171,7 @@ def normalize_order_status(spark: SparkSession, base: str) -> DataFrame:
 
 
 def customer_fraud_tier(spark: SparkSession, base: str) -> DataFrame:
-    return risk.customer_fraud_tier(_fact(spark, base))
+    return risk.customer_fraud_tier(_details(spark, base))
 
 
 def dedupe_return_requests(spark: SparkSession, base: str) -> DataFrame:
@@ -170,23 +185,23 @@ def days_to_return_range(spark: SparkSession, base: str) -> DataFrame:
 # Reports.
 
 def value_counts_fraud_flag(spark: SparkSession, base: str) -> DataFrame:
-    return reports.value_counts_fraud_flag(marts.build_fraud_analysis(_fact(spark, base)))
+    return reports.value_counts_fraud_flag(marts.build_fraud_analysis(_details(spark, base)))
 
 
 def value_counts_order_status(spark: SparkSession, base: str) -> DataFrame:
-    return reports.value_counts_order_status(_fact(spark, base))
+    return reports.value_counts_order_status(_details(spark, base))
 
 
 def top_categories_by_rows(spark: SparkSession, base: str) -> DataFrame:
-    return reports.top_categories_by_rows(_fact(spark, base))
+    return reports.top_categories_by_rows(_details(spark, base))
 
 
 def control_totals(spark: SparkSession, base: str) -> DataFrame:
-    return reports.control_totals(_fact(spark, base))
+    return reports.control_totals(_details(spark, base))
 
 
 def sample_rows(spark: SparkSession, base: str) -> DataFrame:
-    return reports.sample_rows(_fact(spark, base))
+    return reports.sample_rows(_details(spark, base))
 
 
 def state_return_rates(spark: SparkSession, base: str) -> DataFrame:
@@ -194,43 +209,43 @@ def state_return_rates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def seller_region_leakage(spark: SparkSession, base: str) -> DataFrame:
-    return reports.seller_region_leakage(_fact(spark, base), Feeds(spark, base).merchants)
+    return reports.seller_region_leakage(_details(spark, base), Feeds(spark, base).merchants)
 
 
 def approx_customers_by_month(spark: SparkSession, base: str) -> DataFrame:
-    return reports.approx_customers_by_month(_fact(spark, base))
+    return reports.approx_customers_by_month(_details(spark, base))
 
 
 def approx_rating_median_by_category(spark: SparkSession, base: str) -> DataFrame:
-    return reports.approx_rating_median_by_category(_fact(spark, base))
+    return reports.approx_rating_median_by_category(_details(spark, base))
 
 
 def approx_price_quantiles_by_category(spark: SparkSession, base: str) -> DataFrame:
-    return reports.approx_price_quantiles_by_category(_fact(spark, base))
+    return reports.approx_price_quantiles_by_category(_details(spark, base))
 
 
 def late_delivery_by_month(spark: SparkSession, base: str) -> DataFrame:
-    return reports.late_delivery_by_month(_fact(spark, base))
+    return reports.late_delivery_by_month(_details(spark, base))
 
 
 def payment_method_returns(spark: SparkSession, base: str) -> DataFrame:
-    return reports.payment_method_returns(_fact(spark, base))
+    return reports.payment_method_returns(_details(spark, base))
 
 
 def order_totals(spark: SparkSession, base: str) -> DataFrame:
-    return reports.order_totals(_fact(spark, base))
+    return reports.order_totals(_details(spark, base))
 
 
 def category_monthly_returns(spark: SparkSession, base: str) -> DataFrame:
-    return reports.category_monthly_returns(_fact(spark, base))
+    return reports.category_monthly_returns(_details(spark, base))
 
 
 def repeat_buyer_returns(spark: SparkSession, base: str) -> DataFrame:
-    return reports.repeat_buyer_returns(_fact(spark, base))
+    return reports.repeat_buyer_returns(_details(spark, base))
 
 
 def quick_fashion_returns(spark: SparkSession, base: str) -> DataFrame:
-    return reports.quick_fashion_returns(_fact(spark, base))
+    return reports.quick_fashion_returns(_details(spark, base))
 
 
 def refund_exceeds_payment(spark: SparkSession, base: str) -> DataFrame:
@@ -414,15 +429,15 @@ def churn_model(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monthly_reason_mix(spark: SparkSession, base: str) -> DataFrame:
-    return reports.monthly_reason_mix(_fact(spark, base))
+    return reports.monthly_reason_mix(_details(spark, base))
 
 
 def seller_return_reason_mix(spark: SparkSession, base: str) -> DataFrame:
-    return reports.seller_return_reason_mix(_fact(spark, base))
+    return reports.seller_return_reason_mix(_details(spark, base))
 
 
 def review_score_after_return(spark: SparkSession, base: str) -> DataFrame:
-    return reports.review_score_after_return(_fact(spark, base))
+    return reports.review_score_after_return(_details(spark, base))
 
 
 def customer_risk_changes(spark: SparkSession, base: str) -> DataFrame:
@@ -431,4 +446,4 @@ def customer_risk_changes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def return_window_days(spark: SparkSession, base: str) -> DataFrame:
-    return reports.return_window_days(_fact(spark, base))
+    return reports.return_window_days(_details(spark, base))

@@ -104,7 +104,7 @@ def seller_region_leakage(fact: DataFrame, merchants: DataFrame) -> DataFrame:
                       half_up("_refund").alias("total_refund"), "worst_seller")
 
 
-def approx_customers_by_month(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_customers_by_month(fact: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Exact rows and HyperLogLog++ distinct people per purchase month."""
     return (fact.where(F.col("order_date").isNotNull())
             .groupBy(order_month().alias("order_month"))
@@ -247,13 +247,13 @@ def monthly_reason_mix(fact: DataFrame) -> DataFrame:
     returned = fact.where((F.col("is_returned") == 1) & F.col("order_date").isNotNull())
     per_reason = (returned.groupBy(order_month().alias("order_month"), "return_reason")
                   .agg(_rows().alias("returns"), F.sum("refund_amount").alias("_refund")))
-    per_month = (returned.groupBy(order_month().alias("order_month"))
-                 .agg(_rows().alias("_month_returns"), F.sum("refund_amount").alias("_month_refund")))
-    return (per_reason.join(per_month, "order_month", "inner")
-            .select("order_month", "return_reason", "returns",
-                    pct("returns", "_month_returns").alias("share_of_returns_pct"),
-                    half_up("_refund").alias("total_refund"),
-                    pct("_refund", "_month_refund").alias("share_of_refund_pct")))
+    month = Window.partitionBy("order_month")       # a few reasons each
+    totals = per_reason.select("*", F.sum("returns").over(month).alias("_month_returns"),
+                               F.sum("_refund").over(month).alias("_month_refund"))
+    return totals.select("order_month", "return_reason", "returns",
+                         pct("returns", "_month_returns").alias("share_of_returns_pct"),
+                         half_up("_refund").alias("total_refund"),
+                         pct("_refund", "_month_refund").alias("share_of_refund_pct"))
 
 
 def seller_return_reason_mix(fact: DataFrame, min_rows: int = 50) -> DataFrame:

@@ -6,13 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from returnscope.functions.exprs import half_up, parse_ts, pct, risk_tier
+from returnscope.functions.exprs import half_up, pct, risk_tier
 from returnscope.operators import enrich
 from returnscope.plans.marts import order_month
 from returnscope.plans.order_details import fact_from_feeds
+from returnscope.session import cut_lineage
 from returnscope.sources.feeds import Feeds
 
-ITEM_KEY = ["order_id", "order_item_id"]
 SIMULATED = ["is_returned", "return_reason", "days_to_return", "refund_amount", "net_revenue"]
 
 
@@ -21,20 +21,14 @@ def build_simulated_master(feeds: Feeds, seed: int = enrich.DEFAULT_SEED) -> Dat
     age, gender, discount and churn, and the person's risk tier from the
     simulated returns."""
     no_requests = feeds.return_requests.where(F.lit(False))
-    base = fact_from_feeds(feeds, no_requests).drop(*SIMULATED)
-    flags = enrich.simulate_return_flag(feeds.purchases, feeds.purchase_lines, seed)
-    flags = flags.join(base.select(*ITEM_KEY), ITEM_KEY, "left_semi")
-    parts = [
-        flags.select(*ITEM_KEY, "is_returned"),
-        enrich.enrich_return_reason(flags, feeds.return_survey, seed),
-        enrich.enrich_days_to_return(flags, feeds.return_survey, seed),
-        enrich.enrich_refund(flags, feeds.refund_ledger, seed),
-        enrich.enrich_demographics(flags, feeds.return_survey, seed),
-        enrich.enrich_churn(flags, feeds.shopper_activity, seed),
-    ]
-    master = base
-    for part in parts:
-        master = master.join(part, ITEM_KEY, "left")
+    rows = fact_from_feeds(feeds, no_requests).drop(*SIMULATED)
+    rows = rows.withColumn("is_returned", enrich.return_flag(F.col("order_status"), seed))
+    rows = enrich.add_return_reason(rows, feeds.return_survey, seed)
+    rows = enrich.add_days_to_return(rows, feeds.return_survey, seed)
+    rows = enrich.add_refund(rows, feeds.refund_ledger, seed)
+    rows = enrich.add_demographics(rows, feeds.return_survey, seed)
+    # Stored, because the people's rates are taken from it and joined back.
+    master = cut_lineage(enrich.add_churn(rows, feeds.shopper_activity, seed))
     people = (master.where(F.col("customer_unique_id").isNotNull())
               .groupBy("customer_unique_id")
               .agg(F.count(F.lit(1)).alias("_n"), F.sum("is_returned").alias("_r")))
@@ -48,13 +42,10 @@ def build_simulated_master(feeds: Feeds, seed: int = enrich.DEFAULT_SEED) -> Dat
 def simulated_revenue_leakage(purchases: DataFrame, lines: DataFrame, ledger: DataFrame,
                               seed: int = enrich.DEFAULT_SEED) -> DataFrame:
     """Monthly item rows (exact), simulated returns and simulated refunds."""
-    flags = enrich.simulate_return_flag(purchases, lines, seed)
-    refunds = enrich.enrich_refund(flags, ledger, seed).select(*ITEM_KEY, "refund_amount")
-    dated = (flags.join(purchases.select("order_id", parse_ts("order_purchase_timestamp")
-                                         .alias("order_date")), "order_id", "inner")
-             .where(F.col("product_id").isNotNull() & F.col("price").isNotNull()
-                    & F.col("order_date").isNotNull()))
-    rows = dated.join(refunds, ITEM_KEY, "left")
+    sold = enrich.simulate_return_flag(purchases, lines, seed).where(
+        F.col("product_id").isNotNull() & F.col("price").isNotNull()
+        & F.col("order_date").isNotNull())
+    rows = enrich.add_refund(sold, ledger, seed)
     return (rows.groupBy(order_month().alias("order_month"))
             .agg(F.count(F.lit(1)).alias("total_orders"),
                  F.sum("is_returned").alias("total_returns"),

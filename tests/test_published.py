@@ -5,10 +5,11 @@ import inspect
 
 import pytest
 
-from returnscope.plans import business
+from returnscope.plans import business, jobs
 from returnscope.plans.publish import write_fact
 from returnscope.schemas import ORDER_DETAILS_COLUMNS
 from returnscope.session import new_run_dir
+from returnscope.sources.tables import PublishedTable
 from tests.compare import assert_same_rows
 
 REPORTS = sorted(
@@ -32,3 +33,18 @@ def test_report_on_published_details(published, name):
     report = getattr(business, name)
     assert_same_rows([tuple(r) for r in report(details).collect()],
                      [tuple(r) for r in report(fact).collect()])
+
+
+def test_reports_read_the_named_warehouse(spark, published):
+    fact, details = published
+    root = new_run_dir(spark, "published-test")
+    PublishedTable(spark, root, "order_details").publish(details)
+    spark.conf.set(jobs.WAREHOUSE, root)
+    try:
+        got = [jobs.health_check(spark, "/no/feeds").collect(),
+               jobs.monthly_refund_trend(spark, "/no/feeds").collect()]
+    finally:
+        spark.conf.unset(jobs.WAREHOUSE)
+    assert_same_rows([tuple(r) for r in got[0]],
+                     [tuple(r) for r in business.health_check(fact).collect()])
+    assert len(got[1]) > 1
