@@ -205,7 +205,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, width: int = WIDT
     # The smaller one of two linked sets has at least ``percent`` of the larger.
     need = F.floor(F.floor(F.col("n_shingles") * percent / 100) / 10) + 1
     own = stored(near.select("doc_id", "shingle").join(groups, "doc_id").join(
-        chosen.select("doc_id", need.alias("need")).dropDuplicates(["doc_id"]), "doc_id"))
+        chosen.groupBy("doc_id").agg(F.min(need).alias("need")), "doc_id"))
     matrix = own.select("shingle", F.col("group").alias("other")).distinct()
     opened = stored(own.join(matrix, "shingle").groupBy("doc_id", "group", "other", "need").count()
                     .where("count >= need")
@@ -216,7 +216,15 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, width: int = WIDT
     links = (texts.join(opened, "doc_id").groupBy("first", "second")
              .applyInArrow(_compare(width, percent), "a long, b long"))
 
-    found = connected_components(links)
+    # An id with several texts joins the classes of all of them.
+    several = (sets.where("n_shingles > 0").groupBy("doc_id")
+               .agg(F.min("set_hash").alias("low"), F.max("set_hash").alias("high"))
+               .where("low < high").select("doc_id"))
+    first = chosen.select("set_hash", "n_shingles", F.col("doc_id").alias("b"))
+    same_id = (sets.join(several, "doc_id").join(first, ["set_hash", "n_shingles"])
+               .select(F.col("doc_id").alias("a"), "b"))
+
+    found = connected_components(links.unionByName(same_id))
     classes = chosen.select("set_hash", "n_shingles", F.col("doc_id").alias("node")).join(
         found, "node", "left").select("set_hash", "n_shingles",
                                       F.coalesce("component", "node").alias("component_id"))

@@ -53,6 +53,16 @@ def test_components_of_near_duplicates(docs, group_docs):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_texts_under_one_id_share_their_links(spark):
+    one, two, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    rows = [(1, one), (2, two), (5, one), (5, two), (6, two + " end"), (7, other), (None, one),
+            (8, None), (8, other)]
+    got = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in similar_documents(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == [(0, 56, 1), (1, 56, 1), (2, 56, 1), (5, 56, 1), (5, 56, 1), (6, 57, 1),
+                   (7, 56, 7), (8, 0, 8), (8, 56, 7)]
+
+
 def test_repeated_windows_are_removed(docs):
     seen: dict[tuple, int] = {}
     want = {}
