@@ -22,7 +22,9 @@ MAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 ASSIGNED = (r"(?i:password|passwd|pwd|secret|token|api[_-]?key)"
             r"[ ]?[=:][ ]?[\"']?[A-Za-z0-9+/_.-]{8,}")
 ACCESS_KEY = r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b"
-PHONE = r"(?<![\w+])(?:\+?1[ .-]?)?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[.-])\d{3}[ .-]\d{4}(?!\w)"
+# Any area code counts in brackets or after +1, else only those that are in use.
+PHONE = (r"(?<![\w+])(?:(?:\+?1[ .-]?)?\(\d{3}\) ?|\+1[ .-]?\d{3}[ .-]?|(?:1[ .-]?)?[2-9]\d{2}[.-])"
+         r"\d{3}[ .-]\d{4}(?!\w)")
 CARD = r"(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w])"
 SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])"
 BYTE = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
