@@ -25,12 +25,20 @@ ACCESS_KEY = r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b"
 # Any area code counts in brackets or after +1, else only those that are in use.
 PHONE = (r"(?<![\w+])(?:(?:\+?1[ .-]?)?\(\d{3}\) ?|\+1[ .-]?\d{3}[ .-]?|(?:1[ .-]?)?[2-9]\d{2}[.-])"
          r"\d{3}[ .-]\d{4}(?!\w)")
-CARD = r"(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w])"
 SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])"
 BYTE = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 ADDRESS = rf"(?<![\w.]){BYTE}(?:\.{BYTE}){{3}}(?!\.?\w)"
 DATE = r"(?<![\w/-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d/\d\d/(?:19|20)\d\d)(?![\w/-])"
-ANY = "|".join([ASSIGNED, MAIL, ACCESS_KEY, PHONE, SOCIAL, DATE, ADDRESS, CARD])
+OTHER = "|".join([ASSIGNED, MAIL, ACCESS_KEY, PHONE, SOCIAL, DATE, ADDRESS])
+# Neighbouring groups of digits, 13 digits or more, up to where other data starts.
+DIGITS = (r"(?<![\w.])(?=\d(?:[ -]?\d){12})\d++(?!\w)"
+          rf"(?:[ -](?!{OTHER})\d++(?!\w))*+")
+ANY = f"{OTHER}|{DIGITS}"
+# Ways to write a card number, usual ones first. Only the check digit tells
+# which of the groups are one, so all places are tried.
+CARDS = [rf"(?<!\d)(?=({card})(?!\d))" for card in (
+    r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}",
+    r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}")] + [r"(?<!\d)(\d(?:[ -]?\d){12,18})(?!\d)"]
 
 # Dates are permuted among the 150 * 487 days from the first day of 1900.
 FIRST_DAY = "1900-01-01"
@@ -88,7 +96,7 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add)
 
 
-def _card(match: Column, key: str) -> Column:
+def _card(card: Column, key: str) -> Column:
     def replaced(digits: Column) -> Column:
         # The first digit names the kind of card, the last one is the check digit.
         inner = F.length(digits) - 2
@@ -96,9 +104,16 @@ def _card(match: Column, key: str) -> Column:
             digits.substr(F.lit(2), inner), inner, key, "card"))
         full = _bound(payload, lambda p: F.concat(
             p, F.pmod(-luhn_sum(F.concat(p, F.lit("0"))), F.lit(10)).cast("string")))
-        return F.when(luhn_sum(digits) % 10 == 0, _with_digits(match, full)).otherwise(match)
+        return _with_digits(card, full)
 
-    return _bound(_digits(match), replaced)
+    return _bound(_digits(card), replaced)
+
+
+def _cards(match: Column, key: str) -> Column:
+    """``match`` with the valid card numbers among its digits replaced."""
+    written = F.concat(*[F.regexp_extract_all(match, F.lit(card), F.lit(1)) for card in CARDS])
+    valid = F.filter(written, lambda card: luhn_sum(_digits(card)) % 10 == 0)
+    return F.aggregate(valid, match, lambda text, card: F.replace(text, card, _card(card, key)))
 
 
 def _tail(match: Column, count: int, key: str, kind: str) -> Column:
@@ -152,7 +167,7 @@ def pseudonym(match: Column, key: str) -> Column:
             .when(whole(SOCIAL), _tail(match, 4, key, "social"))
             .when(whole(DATE), _date(match, key))
             .when(whole(ADDRESS), _address(match, key))
-            .otherwise(_card(match, key)))
+            .otherwise(_cards(match, key)))
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
