@@ -123,6 +123,21 @@ def _tail(match: Column, count: int, key: str, kind: str) -> Column:
         _permuted_digits(F.right(d, F.lit(count)), F.lit(count), key, kind))))
 
 
+def _social(match: Column, key: str) -> Column:
+    """Another of the 898 areas, 99 groups and 9999 serials that are valid."""
+    area, group, serial = (F.split_part(match, F.lit("-"), F.lit(i)).cast("long") for i in (1, 2, 3))
+    # Area 666 is left out.
+    number = ((area - 1 - (area > 666).cast("long")) * 99 + group - 1) * 9999 + serial - 1
+    other = permuted(number, F.lit(898 * 99), F.lit(9999), key, "social")
+
+    def written(n: Column) -> Column:
+        place = F.floor(n / (99 * 9999)).cast("long")
+        return F.format_string("%03d-%02d-%04d", place + 1 + (place >= 665).cast("long"),
+                               F.floor(n / 9999).cast("long") % 99 + 1, n % 9999 + 1)
+
+    return _bound(other, written)
+
+
 def _address(match: Column, key: str) -> Column:
     parts = F.split(match, r"\.")
     number = F.aggregate(parts, F.lit(0).cast("long"), lambda n, p: n * 256 + p.cast("long"))
@@ -164,7 +179,7 @@ def pseudonym(match: Column, key: str) -> Column:
                                             _label(F.regexp_extract(match, value, 0), key)))
             .when(whole(ACCESS_KEY), F.concat(F.lit("secret-"), _label(match, key)))
             .when(whole(PHONE), _tail(match, 9, key, "phone"))
-            .when(whole(SOCIAL), _tail(match, 4, key, "social"))
+            .when(whole(SOCIAL), _social(match, key))
             .when(whole(DATE), _date(match, key))
             .when(whole(ADDRESS), _address(match, key))
             .otherwise(_cards(match, key)))
