@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 SLOTS = 1 << 14
 LEAST_RATIO = -0.06
-# About so many trusted texts are counted, chosen by a hash of their id.
-TRUSTED_ROWS = 20_000
 BLANKS = r"[\x20\x09-\x0D]+"
 WINDOW = 8
 
@@ -66,14 +64,11 @@ def repeated_words(own: Column) -> Column:
         F.size(F.array_distinct(w)) < F.size(w), covered(w)).otherwise(0))).otherwise(0)
 
 
-def slot_ratios(docs: DataFrame, trusted: DataFrame, rows: int = TRUSTED_ROWS) -> list[float]:
+def slot_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Logarithm of trusted over raw probability per slot. ``trusted`` has the
     ``doc_id`` of trusted texts; with none of them all ratios are 0."""
-    ids = trusted.select("doc_id").distinct()
-    share = min(1.0, rows / max(1, ids.count()))
-    chosen = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    flagged = docs.select("doc_id", "text").join(       # about ``rows`` ids
-        F.broadcast(chosen.withColumn("trusted", F.lit(1))), "doc_id", "left")
+    ids = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1))
+    flagged = docs.select("doc_id", "text").join(ids, "doc_id", "left")
     counts = (flagged.select("trusted", F.explode(_bound(words(F.col("text")), _slots)).alias("slot"))
               .groupBy("slot").agg(F.count("*").alias("raw"), F.count("trusted").alias("trusted"))
               .collect())

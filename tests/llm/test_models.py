@@ -49,6 +49,11 @@ def test_quality_rules_count_and_judge(spark):
     assert not any(rows[i].kept for i in range(22, len(texts)))
 
 
+def test_all_trusted_texts_are_counted(spark):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "concat('w', id % 7) AS text")
+    assert set(quality_rules.slot_ratios(docs, docs)) == {0.0}
+
+
 def test_language_of_held_out_and_odd_texts(spark):
     draw = random.Random(4)
     vocabularies = {"aa": ["the", "ing", "with", "tion"], "bb": ["que", "ción", "para", "los"]}
