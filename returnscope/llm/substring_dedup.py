@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -126,10 +127,11 @@ def _by_document(places: DataFrame) -> DataFrame:
 
 
 def remove_repeated_passages(docs: DataFrame, only_changed: bool = False) -> DataFrame:
-    """``doc_id, n_words, n_removed, kept`` per row of ``docs``, or only of
-    those that lose words.
+    """``doc_id, n_words, n_removed, kept, text_hash`` per row of ``docs``, or
+    only of those that lose words.
 
-    ``kept`` holds the words that stay, joined by single spaces. Null, empty
+    ``kept`` holds the words that stay, joined by single spaces, and
+    ``text_hash`` is ``xxhash64`` of the text as it was. Null, empty
     and blank texts have no words and give an empty text. Rows without an id
     are kept whole. Rows repeated under one id count as one document: they
     take nothing from each other and lose the same words.
@@ -142,20 +144,23 @@ def remove_repeated_passages(docs: DataFrame, only_changed: bool = False) -> Dat
     places = stored(_by_document(windows.join(_shared(windows), "hash").where("doc_id > low")))
     changed = key_filter(places.select("doc_id"))
 
-    def cut(text: str | None, places: pa.Scalar | None) -> tuple[int, int, str]:
+    def cut(text: str | None, places: pa.Scalar | None) -> tuple[int, int, str, int]:
         words, n = words_of(text), 0
         total = len(words)
         if places is not None and places.is_valid:
             gone = _covered(_own(places, _tag(word_hashes(words))), WINDOW, total)
             n = int(gone.sum())
             words = [w for w, x in zip(words, gone.tolist()) if not x]
-        return total, n, b" ".join(words).decode()
+        # Spark's seed is 42.
+        text_hash = xxhash.xxh64_intdigest((text or "").encode(), 42)
+        return total, n, b" ".join(words).decode(), text_hash
 
-    def rows(ids: pa.Array, found: list[tuple[int, int, str]]) -> pa.RecordBatch:
-        n_words, n_removed, kept = zip(*found) if found else ((), (), ())
+    def rows(ids: pa.Array, found: list[tuple[int, int, str, int]]) -> pa.RecordBatch:
+        n_words, n_removed, kept, hashes = zip(*found) if found else ((), (), (), ())
         return pa.RecordBatch.from_arrays(
             [ids, pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
-             pa.array(kept, pa.string())], names=["doc_id", "n_words", "n_removed", "kept"])
+             pa.array(kept, pa.string()), pa.array(np.array(hashes, np.uint64).view(np.int64))],
+            names=["doc_id", "n_words", "n_removed", "kept", "text_hash"])
 
     def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,8 +172,8 @@ def remove_repeated_passages(docs: DataFrame, only_changed: bool = False) -> Dat
             batch = batch.filter(pa.array(~passing(changed.value, batch.column(0))))
             yield rows(batch.column(0), [cut(t.as_py(), None) for t in batch.column(1)])
 
-    schema = "doc_id long, n_words long, n_removed long, kept string"
+    schema = "doc_id long, n_words long, n_removed long, kept string, text_hash long"
     joined = packed_texts(docs, changed).join(places, "doc_id", "inner" if only_changed else "left")
     out = joined.mapInArrow(shortened, schema)
-    return out if only_changed else out.unionByName(
+    return out.where("n_removed > 0") if only_changed else out.unionByName(
         docs.select("doc_id", "text").mapInArrow(whole, schema))
