@@ -35,10 +35,14 @@ ANCHOR = WINDOW - PERIOD + 1
 PLACES = "hash long, doc_id long, place long"
 
 
+# Word positions take the lower bits of a place, the text's tag the upper ones.
+PLACE_BITS = 31
+
+
 def _tag(hashes: np.ndarray) -> int:
-    """A mark of the text, put above the word positions of its rows, so that
-    different texts under one id are not mixed up."""
-    return int(hashes[:1000].sum() ^ hashes[-1000:].sum()) >> 50 << 40
+    """A mark of the whole text, put above the word positions of its rows, so
+    that different texts under one id are not mixed up."""
+    return xxhash.xxh3_64_intdigest(hashes.tobytes()) >> 32 << PLACE_BITS
 
 
 def _batch(ids: list, hashes: list[np.ndarray], places: list[np.ndarray]) -> pa.RecordBatch:
@@ -104,7 +108,7 @@ def _own(places: pa.Scalar, tag: int) -> np.ndarray:
     if not places.is_valid:
         return np.zeros(0, np.int64)
     at = places.values.to_numpy(zero_copy_only=False)
-    return at[at >> 40 << 40 == tag] - tag
+    return at[at >> PLACE_BITS << PLACE_BITS == tag] - tag
 
 
 def _covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:

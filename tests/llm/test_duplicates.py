@@ -80,6 +80,14 @@ def test_repeated_windows_are_removed(docs):
     assert got == want
 
 
+def test_passages_of_texts_under_one_id_are_told_apart(spark):
+    passage, clean = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    docs = spark.createDataFrame([(1, passage), (2, passage + " end"), (2, clean)],
+                                 "doc_id long, text string")
+    kept = sorted(r.kept for r in remove_repeated_passages(docs).collect())
+    assert kept == sorted([passage, "end", clean])
+
+
 def test_cover_has_every_difference():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
 
