@@ -3,8 +3,8 @@
 The two halves of all vectors are quantised separately, so that ``CENTROIDS``
 centroids per half give CENTROIDS ** 2 cells. A query goes through the pairs
 of centroids from the nearest one on, by the sum of both halves' distances
-with a heap, until the visited cells hold ``share`` of all vectors; the
-entries of these cells are ranked by their exact inner product. Vectors
+with a heap, until the visited cells hold ``share`` of all vectors and enough
+for a full answer; the entries of these cells are ranked by their exact inner product. Vectors
 without any clusters need a large share for a high recall; clustered ones
 reach it with a small one.
 
@@ -83,16 +83,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
     the query's own id: ``query_id, rank, vec_id, score``, ties by smaller id.
 
     Both tables have ``vec_id`` and ``embedding``. Unusable vectors take no
-    part; rows repeated under one id count once.
+    part; rows repeated under one id count once, different vectors under one
+    id as one of them.
     """
     spark = vectors.sparkSession
     entries = usable(vectors)
-    total = entries.count()
+    total = entries.select("vec_id").distinct().count()
     if not total:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     part = min(1.0, SAMPLE_ROWS / total)
     sample = np.array([r.embedding for r in entries.where(
         F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int(part * (1 << 30)))
+        .groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
         .orderBy("vec_id").select("embedding").collect()])
     half = sample.shape[1] // 2
     count = max(1, min(CENTROIDS, len(sample) // 4))
@@ -110,9 +112,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
     schema = "vec_id long, embedding array<double>"
     index = entries.mapInArrow(place, f"{schema}, cell int")
     cells = np.zeros(count * count, np.int64)
-    for row in index.groupBy("cell").count().collect():     # at most count * count rows
+    once = index.groupBy("vec_id").agg(F.min("cell").alias("cell"))
+    for row in once.groupBy("cell").count().collect():      # at most count * count rows
         cells[row["cell"]] = row["count"]
     cells = cells.reshape(count, count)
+    # One more than ``k``, as the query itself may be among them.
+    wanted = max(k + 1, int(np.ceil(share * total)))
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left, right = centroids.value
@@ -120,8 +125,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
             if batch.num_rows:
                 own = _matrix(batch.column(1))
                 first, second = -own[:, :half] @ left.T, -own[:, half:] @ right.T
-                limits = [reach(f, s, cells, int(np.ceil(share * total)))
-                          for f, s in zip(first, second)]
+                limits = [reach(f, s, cells, wanted) for f, s in zip(first, second)]
                 yield batch.append_column("limit", pa.array(limits, pa.float64()))
 
     def compare(queries: pa.Table, entries: pa.Table) -> pa.Table:
@@ -165,8 +169,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
 
     left = (asked.mapInArrow(visit, f"{schema}, limit double")
             .select("*", block(query_blocks).alias("q"), every(entry_blocks).alias("e")))
-    right = (index.dropDuplicates(["vec_id"])
-             .select("*", block(entry_blocks).alias("e"), every(query_blocks).alias("q")))
+    # The vector in the smallest cell, as counted above.
+    right = (index.groupBy("vec_id").agg(F.min(F.struct("cell", "embedding")).alias("first"))
+             .select("vec_id", "first.embedding", "first.cell", block(entry_blocks).alias("e"), every(query_blocks).alias("q")))
     found = left.groupBy("q", "e").cogroup(right.groupBy("q", "e")).applyInArrow(
         compare, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

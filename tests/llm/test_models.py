@@ -111,3 +111,12 @@ def test_nearest_vectors_equal_brute_force_when_all_cells_are_visited(spark):
         assert by_query[query] == order[:20]
     assert set(by_query) == set(range(0, 300, 20))
     assert vector_search.nearest(vectors.limit(0), vectors).count() == 0
+
+
+def test_small_and_skewed_tables_give_full_answers(spark):
+    rng = np.random.default_rng(1)
+    rows = [(i, p.tolist()) for i, p in enumerate(rng.normal(size=(60, 6)))]
+    for some, repeats in ((rows[:25], 0), (rows, 600)):
+        vectors = spark.createDataFrame(some + rows[:1] * repeats, "vec_id long, embedding array<double>")
+        found = vector_search.nearest(vectors, vectors).groupBy("query_id").count().collect()
+        assert {r.query_id: r["count"] for r in found} == {i: 20 for i, _ in some}
