@@ -34,6 +34,21 @@ REMEMBERED_WORDS = 700_000
 BLOCK_WORDS = 400_000
 SIGNS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~0123456789"
 UNKNOWN = "und"
+# Longer words are cut: text without blanks has whole paragraphs as words.
+WORD_CHARS = 40
+
+
+def parts_of(text: str | None) -> list[bytes]:
+    """Words of a text, long ones in consecutive parts."""
+    words = words_of(text)
+    if max(map(len, words), default=0) <= WORD_CHARS:
+        return words
+    return [part for word in words for part in (
+        [word] if len(word) <= WORD_CHARS else _cut(word.decode()))]
+
+
+def _cut(word: str) -> list[bytes]:
+    return [word[i:i + WORD_CHARS].encode() for i in range(0, len(word), WORD_CHARS)]
 
 
 def word_features(word: bytes) -> list[int]:
@@ -41,7 +56,7 @@ def word_features(word: bytes) -> list[int]:
     text = word.strip(SIGNS).decode(errors="ignore").lower()
     if not any(map(str.isalpha, text)):
         return []
-    marked = f"<{text[:40]}>"
+    marked = f"<{text}>"
     parts = {marked, *(marked[i:i + 3] for i in range(len(marked) - 2))}
     parts |= {f"^{text[:n]}" for n in (1, 2, 4)} | {f"{text[-n:]}$" for n in (1, 2, 4)}
     return [zlib.crc32(p.encode()) % SLOTS for p in parts]
@@ -141,7 +156,7 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> tuple[list[str], np.nda
         if not present:
             return
         labels = np.array([present.index(lang) for _, lang, _ in read])
-        weights, change = learn([words_of(text) for *_, text in read], labels, len(present))
+        weights, change = learn([parts_of(text) for *_, text in read], labels, len(present))
         yield pa.RecordBatch.from_arrays(
             [pa.array([present], pa.list_(pa.string())),
              pa.array([weights.astype("<f4").tobytes()]), pa.array([change.tobytes()])],
@@ -181,7 +196,7 @@ class Reader:
 
     def shares(self, texts: list[str | None]) -> np.ndarray:
         """Mean word probabilities per text; zeros for texts without a letter."""
-        words = [words_of(t) for t in texts]
+        words = [parts_of(t) for t in texts]
         self._learn({w for text in words for w in text})
         rows = []
         for text in words:

@@ -67,6 +67,17 @@ def test_language_of_held_out_and_odd_texts(spark):
     assert [r.lang_pred for r in odd[:4]] == ["und"] * 4 and all(0 <= r.score <= 1 for r in odd)
 
 
+def test_language_of_text_without_blanks(spark):
+    draw = random.Random(5)
+    letters = {"aa": "的一是不了人我在有他", "bb": "のにはをたがでてとし"}
+    rows = [(i, "".join(draw.choice(letters[lang]) for _ in range(400)), lang)
+            for i, lang in enumerate(["aa", "bb"] * 20)]
+    schema = "doc_id long, text string, lang string"
+    model = language_id.train(spark.createDataFrame(rows, schema))
+    mixed = spark.createDataFrame([(0, rows[0][1][:40] + rows[1][1] + rows[0][1][:40], None)], schema)
+    assert [r.lang_pred for r in language_id.predict(mixed, model).collect()] == ["bb"]
+
+
 def test_forward_backward_equals_enumeration():
     import itertools
 
