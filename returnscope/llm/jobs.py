@@ -4,13 +4,17 @@ document, piece or hit, with checksums in place of long texts and id lists."""
 
 from __future__ import annotations
 
+import hashlib
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnscope.llm import byte_bpe, jaccard_join, language_id, licenses, packing, pseudonyms
-from returnscope.llm import quality_classifier, quality_rules, substring_dedup, vector_search
+from returnscope.llm import byte_bpe, centroid_clusters, jaccard_join, language_id, licenses
+from returnscope.llm import packing, pseudonyms, quality_classifier, quality_rules, substring_dedup
+from returnscope.llm import vector_search, whitening, window_packing
+from returnscope.llm.integer_vectors import on_grid
+from returnscope.llm.stored import stored
 
 PSEUDONYM_KEY = "spark.returnscope.pseudonymKey"
 
@@ -101,3 +105,36 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence found in every document."""
     return licenses.scan(_table(spark, folder, "documents"))
+
+
+def low_padding_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document packed into windows of 1024 tokens with hardly any padding."""
+    return window_packing.pack_documents(_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's up to 32 leading whitened components, a row per component."""
+    rows = on_grid(_table(spark, folder, "embeddings"), scale=64, shift=1_000_000)
+    white, model, error = whitening.whiten(rows)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return (white.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"),
+                    "deviation", "whitened", F.get(explained, F.col("at")).alias("explained"),
+                    F.lit(error).alias("identity_error")))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector of 64 components, with the inertia of the
+    cluster and of all, and a checksum of the cluster's centroid."""
+    rows = on_grid(_table(spark, folder, "embeddings"), scale=1024, length=64)
+    found, centroids = centroid_clusters.cluster_vectors(rows)
+    found = stored(found)
+    inertia = {r["cluster"]: r["inertia"] for r in found.groupBy("cluster").agg(
+        F.sum("distance").alias("inertia")).collect()}
+    clusters = spark.createDataFrame(
+        [(number, inertia.get(number, 0), sum(inertia.values()),
+          hashlib.sha256(",".join(map(str, own)).encode()).hexdigest())
+         for number, own in enumerate(centroids)],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(clusters, "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
