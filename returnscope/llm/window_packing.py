@@ -17,9 +17,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from bisect import insort
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +31,18 @@ CAPACITY = 1024
 END_OF_DOCUMENT = 0
 HELD_TOKENS = 4_000_000
 # Chunks of text remembered per Python worker, each with its token ids, and the
-# longest one (about 100 MB).
-REMEMBERED_CHUNKS = 400_000
+# longest one (about 120 MB).
+REMEMBERED_CHUNKS = 500_000
 LONGEST_CHUNK = 60
 STEP = 500
 
 # White space as the tokenizer knows it, with the characters up to the next
 # one. It never joins such a chunk with the white space that follows.
 CHUNKS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+").findall
+# A word of Latin letters, perhaps with a line break before or signs after it.
+# The tokenizer splits these off, so the word can go to its merge model directly,
+# which is several times as fast.
+PLAIN_CHUNK = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 
 PLACED = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
@@ -51,39 +55,43 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-class ByteTokenizer:
-    """Token ids of texts, with the ids of frequent chunks remembered."""
+class ByteTokenizer(dict):
+    """Token ids of chunks of text; those looked up before are remembered."""
 
     def __init__(self, definition: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-
-    def _encode(self, chunks: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [CHUNKS(text) for text in texts]
-        known = self._known
-        new = list(set(chain.from_iterable(split)).difference(known))
-        if len(known) + len(new) > REMEMBERED_CHUNKS:
-            known.clear()
-            new = list(set(chain.from_iterable(split)))
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            known.update(zip(part, self._encode(part)))
-        out = [b"".join(map(known.__getitem__, chunks)) for chunks in split]
-        for chunk in new:
-            if len(chunk) > LONGEST_CHUNK:
-                del known[chunk]
-        return out
+        self._merge = self._tokenizer.model.tokenize
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._spelling = {ord(c): spell(c)[0][0] for c in [" ", *map(chr, range(0xC0, 0x100))]}
+        self._blank = self._spelling[ord(" ")]
+
+    def __missing__(self, chunk: str) -> bytes:
+        if plain := PLAIN_CHUNK(chunk):
+            line, word, sign = plain.groups()
+            if line or sign:
+                ids = (self[line] if line else b"") + self[word] + (self[sign] if sign else b"")
+            else:
+                word = word.replace(" ", self._blank) if word.isascii() else word.translate(self._spelling)
+                ids = array("I", [t.id for t in self._merge(word)]).tobytes()
+        else:
+            ids = array("I", self._tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
+        if len(chunk) <= LONGEST_CHUNK:
+            self[chunk] = ids
+        return ids
+
+    def ids(self, text: str) -> bytes:
+        """The ids of a text as unsigned 32-bit numbers."""
+        if len(self) > REMEMBERED_CHUNKS:
+            self.clear()
+        return b"".join(map(self.__getitem__, CHUNKS(text)))
 
 
 def fullest(lengths: list[int], counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -216,9 +224,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity:
         for batch in batches:
             for at in range(0, batch.num_rows, STEP):
                 part = batch.slice(at, STEP)
-                texts = [text or "" for text in part.column(1).to_pylist()]
-                for doc_id, own in zip(part.column(0).to_pylist(), tokenizer.ids(texts)):
-                    own += end
+                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
+                    own = tokenizer.ids(text.as_py() or "") + end
                     size = len(own) // 4
                     ids[number] = doc_id, own
                     waiting += [(number, start, min(capacity, size - start))

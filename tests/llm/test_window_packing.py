@@ -21,12 +21,11 @@ def tokenizers():
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.text(st.sampled_from("ab's!? 1²\n\t\r\x1c\x1f\x85\xa0 　​日é😀<|>"), max_size=30),
-                max_size=3))
-def test_chunk_by_chunk_equals_the_whole_text(tokenizers, texts):
+@given(st.text(st.sampled_from("ab's!?.,À×ÿé 1²\n\t\r\x1c\x1f\x85\xa0 　​日é😀<|>"), max_size=30))
+def test_chunk_by_chunk_equals_the_whole_text(tokenizers, text):
     whole, by_chunk = tokenizers
-    assert [np.frombuffer(own, "<u4").tolist() for own in by_chunk.ids(texts)] == \
-        [whole.encode(text, add_special_tokens=False).ids for text in texts]
+    assert np.frombuffer(by_chunk.ids(text), "<u4").tolist() == \
+        whole.encode(text, add_special_tokens=False).ids
 
 
 @settings(max_examples=200, deadline=None)
