@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from returnscope.functions.exprs import COUNT_DECIMAL, half_up, mean_half_up, pct, price_band
+from returnscope.operators.ranking import ntile_of, with_positions
 from returnscope.session import cut_lineage
 
 # Price bands of the item price (lower bound included) used by the reports.
@@ -62,8 +63,9 @@ def _rate_above(returns: str, rows: str, min_rate: float) -> Column:
             > F.col(rows).cast(COUNT_DECIMAL) * F.lit(Decimal(str(min_rate))))
 
 
-def _is_fashion() -> Column:
-    cat = F.col("product_category")
+def is_fashion(category: str = "product_category") -> Column:
+    """Whether a row's category is fashion or clothing."""
+    cat = F.col(category)
     cond = None
     for pattern in FASHION_PATTERNS:
         c = cat.ilike(pattern)
@@ -122,16 +124,23 @@ def high_risk_refund_quartiles(fraud: DataFrame, k: int = 20,
     top = risky.orderBy(F.desc("total_refund_taken"), F.asc("customer_unique_id")).limit(k)
     pos = F.row_number().over(
         Window.orderBy(F.desc("total_refund_taken"), F.asc("customer_unique_id")))
-    size = F.floor(population / 4).cast("long")
-    rem = (population % 4).cast("long")
-    big = rem * (size + 1)
-    quartile = (F.when(F.col("_pos") <= big, F.floor((F.col("_pos") - 1) / (size + 1)) + 1)
-                .otherwise(rem + F.floor(F.try_divide(F.col("_pos") - big - 1, size)) + 1))
     return (top.withColumn("_pos", pos)
-            .withColumn("refund_quartile", quartile.cast("int"))
+            .withColumn("refund_quartile", ntile_of(F.col("_pos"), population, 4))
             .drop("_pos"))
 
 
+def refund_quartiles(fraud: DataFrame, tier: str = "High Risk") -> DataFrame:
+    """The refund quartile of every High Risk person, with the place in the list
+    by refund taken descending, ties person ascending. The first 20 are those of
+    ``high_risk_refund_quartiles``."""
+    ranked = with_positions(
+        fraud.where(F.col("fraud_flag") == tier).select("customer_unique_id", "total_refund_taken"),
+        [F.desc("total_refund_taken"), F.asc("customer_unique_id")], position="refund_position")
+    return ranked.select("customer_unique_id", "total_refund_taken", "refund_position",
+                         ntile_of(F.col("refund_position"), F.col("group_size"), 4)
+                         .alias("refund_quartile"))
+
+
 def price_range_performance(fact: DataFrame) -> DataFrame:
     """Rows, returns, return rate and refund loss per price band."""
     band = price_band("price", PRICE_RANGE_EDGES, PRICE_RANGE_LABELS)
@@ -281,7 +290,7 @@ def _reason_columns() -> list[Column]:
 def fashion_return_reasons(fact: DataFrame) -> DataFrame:
     """Return reasons in fashion and clothing categories with counts, price,
     rating, refund loss and days to return."""
-    rows = fact.where(_returned() & _is_fashion())
+    rows = fact.where(_returned() & is_fashion())
     return (_reason_aggregate(rows).select(*_reason_columns())
             .orderBy("product_category", F.desc("total_returns"), "return_reason"))
 

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from returnscope.operators import catalog, orders, payments, returns, reviews, risk
-from returnscope.plans import business, marts, reports
+from returnscope.plans import business, marts, payouts, policies, reports, risk_history
 from returnscope.plans.order_details import fact_from_feeds
 from returnscope.schemas import ORDER_DETAILS_COLUMNS
 from returnscope.sources.feeds import Feeds
-from returnscope.sources.tables import PublishedTable
+from returnscope.sources.tables import PublishedTable, stored_table
 
 
 def _fact(spark: SparkSession, base: str) -> DataFrame:
@@ -35,7 +35,7 @@ WAREHOUSE = "spark.returnscope.warehouse"
 def _details(spark: SparkSession, base: str) -> DataFrame:
     stored = spark.conf.get(WAREHOUSE, None)
     if stored:
-        return PublishedTable(spark, stored, "order_details").read()
+        return stored_table(spark, stored, "order_details")
     return _fact(spark, base)
 
 
@@ -265,7 +265,7 @@ def _run_root(spark: SparkSession, purpose: str) -> str:
     from returnscope.session import new_run_dir
 
     target = spark.conf.get(TARGET, None)
-    if target and purpose in ("warehouse", "export", "upsert", "leakage"):
+    if target and purpose in ("warehouse", "export", "upsert", "leakage", "reporting", "segments"):
         return f"{target.rstrip('/')}/{purpose}"
     return new_run_dir(spark, purpose)
 
@@ -330,6 +330,20 @@ def incremental_revenue_leakage(spark: SparkSession, base: str) -> DataFrame:
     return run(spark, base, _run_root(spark, "leakage"))
 
 
+def refresh_reporting_warehouse(spark: SparkSession, base: str) -> DataFrame:
+    from returnscope.plans.reporting import refresh_reporting_warehouse as run
+
+    return run(spark, base, _run_root(spark, "reporting"))
+
+
+def customer_segments(spark: SparkSession, base: str) -> DataFrame:
+    from returnscope.operators.segments import customer_segments as run
+
+    people, summary = run(marts.build_customer_profile(_fact(spark, base)))
+    PublishedTable(spark, _run_root(spark, "segments"), "segment_summary").publish(summary)
+    return people
+
+
 # Profiles.
 
 def profile_shapes(spark: SparkSession, base: str) -> DataFrame:
@@ -447,3 +461,33 @@ def customer_risk_changes(spark: SparkSession, base: str) -> DataFrame:
 
 def return_window_days(spark: SparkSession, base: str) -> DataFrame:
     return reports.return_window_days(_details(spark, base))
+
+
+# Refund money, policies and sellers.
+
+def refund_quartiles(spark: SparkSession, base: str) -> DataFrame:
+    return business.refund_quartiles(marts.build_fraud_analysis(_details(spark, base)))
+
+
+def order_time_risk_features(spark: SparkSession, base: str) -> DataFrame:
+    f = Feeds(spark, base)
+    return risk_history.order_time_risk_features(f.purchases, f.purchase_lines, f.shoppers,
+                                                 f.return_requests)
+
+
+def refund_lag_distribution(spark: SparkSession, base: str) -> DataFrame:
+    f = Feeds(spark, base)
+    return payouts.refund_lag_distribution(f.return_requests, f.refund_payouts)
+
+
+def reconcile_refund_payouts(spark: SparkSession, base: str) -> DataFrame:
+    f = Feeds(spark, base)
+    return payouts.reconcile_refund_payouts(f.return_requests, f.refund_payouts)
+
+
+def policy_recovery_estimate(spark: SparkSession, base: str) -> DataFrame:
+    return policies.policy_recovery_estimate(_details(spark, base))
+
+
+def seller_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    return policies.seller_scorecard(_details(spark, base))

@@ -1,8 +1,9 @@
 """Publishing jobs: write the fact table and the marts, export them as CSV.
 
-The fact is written once and read back; the marts are then built from the
-written table instead of recomputing the seven-way join per mart, which also
-cuts the lineage a lost executor would have to replay.
+A job for a single table writes that table only. Jobs for all five write the
+fact once, to the shared work folder, and build them from it instead of
+recomputing the seven-way join per mart, which also cuts the lineage a lost
+executor would have to replay.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from returnscope.plans import marts
 from returnscope.plans.order_details import fact_from_feeds
 from returnscope.schemas import MART_NAMES, ORDER_DETAILS_COLUMNS
+from returnscope.session import new_run_dir
 from returnscope.sources.feeds import Feeds
 from returnscope.sources.sinks import WarehouseTarget, load_tables, read_csv, write_csv
 from returnscope.sources.tables import PublishedTable
@@ -37,7 +39,7 @@ def write_fact(spark: SparkSession, base: str, root: str) -> DataFrame:
 def publish_table(spark: SparkSession, base: str, root: str, name: str) -> DataFrame:
     """Build one of order_details / the marts, publish it below ``root`` and
     return the published rows."""
-    fact = write_fact(spark, base, root)
+    fact = fact_from_feeds(Feeds(spark, base))
     df = fact.select(*ORDER_DETAILS_COLUMNS) if name == "order_details" else MART_BUILDERS[name](fact)
     table = PublishedTable(spark, root, name)
     table.publish(df)
@@ -55,18 +57,15 @@ def mart_frames(fact: DataFrame) -> dict[str, Callable[[], DataFrame]]:
 def load_marts(spark: SparkSession, base: str, target=None, root: str | None = None) -> DataFrame:
     """Publish order_details and the four marts to ``target`` (a warehouse
     folder by default) and report rows and status per table."""
-    if root is None:
-        from returnscope.session import new_run_dir
-
-        root = new_run_dir(spark, "marts")
-    fact = write_fact(spark, f"{base}", f"{root}/_stage")
+    root = root or new_run_dir(spark, "marts")
+    fact = write_fact(spark, base, new_run_dir(spark, "stage"))
     return load_tables(spark, mart_frames(fact), target or WarehouseTarget(root))
 
 
 def export_marts_csv(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Write order_details and the marts as header CSV folders below
     ``out_dir`` (overwriting) and report rows written and read back."""
-    fact = write_fact(spark, base, f"{out_dir}/_stage")
+    fact = write_fact(spark, base, new_run_dir(spark, "stage"))
     report = []
     for name, build in mart_frames(fact).items():
         df = build()

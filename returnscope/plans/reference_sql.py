@@ -22,6 +22,8 @@ DEPENDS: dict[str, list[str]] = {
     "monthly_refund_trend": ["revenue_leakage"],
     "high_risk_refund_quartiles": ["fraud_analysis"],
     "value_counts_fraud_flag": ["fraud_analysis"],
+    "refund_quartiles": ["fraud_analysis"],
+    "policy_recovery_estimate": ["order_details", "seller_performance"],
     "incremental_revenue_leakage": ["revenue_leakage"],
     "load_marts": ["customer_profile", "product_analysis", "fraud_analysis", "revenue_leakage"],
     "export_marts_csv": ["customer_profile", "product_analysis", "fraud_analysis",
@@ -35,7 +37,8 @@ RAW_ONLY = ["attach_return_fields", "clean_category_names", "days_to_return_rang
             "late_delivery_flags", "normalize_order_status", "parse_order_dates",
             "refund_exceeds_payment", "repair_return_days", "stream_line_dedupe",
             "stream_return_refunds", "stream_review_ratings", "ingest_raw_sources",
-            "profile_nulls"]
+            "profile_nulls", "order_time_risk_features", "refund_lag_distribution",
+            "reconcile_refund_payouts"]
 DEPENDS.update({name: [] for name in RAW_ONLY})
 
 

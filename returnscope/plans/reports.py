@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from returnscope.functions.exprs import half_up, mean_half_up, pct, risk_tier
 from returnscope.operators.orders import RETURN_STATUSES, distinct_lines
 from returnscope.operators.returns import ITEM_KEY, distinct_requests, is_approved
-from returnscope.plans.business import _is_fashion
+from returnscope.plans.business import is_fashion
 from returnscope.plans.marts import order_month
 
 UNKNOWN_REGION = "UNKNOWN"
@@ -213,7 +213,7 @@ def quick_fashion_returns(fact: DataFrame, max_days: float = 2) -> DataFrame:
     One pass: returns are aggregated per (category, quick, reason) and each
     category's return count is a window over that small result."""
     quick = F.coalesce(F.col("days_to_return") <= max_days, F.lit(False))
-    groups = (fact.where((F.col("is_returned") == 1) & _is_fashion())
+    groups = (fact.where((F.col("is_returned") == 1) & is_fashion())
               .groupBy("product_category", quick.alias("_quick"),
                        F.when(quick, F.col("return_reason")).alias("return_reason"))
               .agg(_rows().alias("quick_returns"), F.sum("refund_amount").alias("_refund")))

@@ -116,6 +116,12 @@ RAW_SCHEMAS: dict[str, StructType] = {
         ("avg_session_minutes", DoubleType()),
         ("Churn", IntegerType()),
     ),
+    "refund_payouts": _schema(
+        ("payout_id", LongType()),
+        ("return_id", LongType()),
+        ("paid_at", TimestampType()),
+        ("paid_amount", MONEY),
+    ),
 }
 
 # Columns each feed must carry for a row to be usable (nulls there mean a
@@ -141,7 +147,9 @@ REQUIRED_COLUMNS: dict[str, list[str]] = {
     "shopper_activity": ["activity_id", "session_count", "avg_session_minutes"],
 }
 
-RAW_FEEDS: list[str] = list(RAW_SCHEMAS)
+# The feeds of the marketplace itself, which are ingested and profiled together.
+# Payouts come from the payment provider and are reconciled on their own.
+RAW_FEEDS: list[str] = [name for name in RAW_SCHEMAS if name != "refund_payouts"]
 
 # Column order of the order-item fact table.
 ORDER_DETAILS_COLUMNS: list[str] = [

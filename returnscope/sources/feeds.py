@@ -13,13 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from returnscope.schemas import RAW_FEEDS, RAW_SCHEMAS
 
 
-def read_feed(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """One raw feed as a DataFrame with its declared schema.
+# The session setting that says how feeds are stored: parquet (the default) or csv.
+FEED_FORMAT = "spark.returnscope.feedFormat"
+
+
+def read_feed(spark: SparkSession, base: str, name: str, fmt: str | None = None) -> DataFrame:
+    """One raw feed as a DataFrame with its declared schema. Without ``fmt``
+    the session setting ``spark.returnscope.feedFormat`` decides.
 
     Feed times are UTC; the session time zone is pinned to UTC so that month
     and year keys and printed times are UTC calendar values.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    fmt = fmt or spark.conf.get(FEED_FORMAT, "parquet")
     schema = RAW_SCHEMAS[name]
     base = base.rstrip("/")
     if fmt == "parquet":
@@ -34,7 +40,7 @@ def read_feed(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -
 class Feeds:
     """Lazy access to the raw feeds below one folder: ``Feeds(spark, d).purchases``."""
 
-    def __init__(self, spark: SparkSession, base: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, base: str, fmt: str | None = None):
         self.spark = spark
         self.base = base
         self.fmt = fmt

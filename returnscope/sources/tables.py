@@ -9,6 +9,9 @@ same version number again (a retried micro-batch, a rerun) is a no-op.
 A table that changes month by month is a ``MonthlyTable``: its manifest names
 the version that holds each month, so an update writes only the months that
 change and a stop at any point leaves the table as it was before or after.
+
+Tables that belong together are a ``TableSet``: readers switch to all new ones
+at once.
 """
 
 from __future__ import annotations
@@ -129,3 +132,63 @@ class MonthlyTable:
         if months:
             commit.coalesce(1).write.mode("append").parquet(f"{self.path}/manifest")
         return months
+
+
+class Release:
+    """One run's tables of a ``TableSet``, in a folder of their own."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a table and return it as stored."""
+        df.write.parquet(f"{self.path}/{name}")
+        return self.read(name)
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/{name}")
+
+
+class TableSet:
+    """Tables that are replaced together.
+
+    Each run writes all of them to a new folder (``releases/...``). One appended
+    row of ``current`` then switches readers to that folder, so a run that stops
+    halfway changes nothing for them and is simply repeated. Whoever reads
+    several tables takes one ``current()`` release and gets tables that fit each
+    other, also while the next run goes on."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _last(self) -> Row | None:
+        try:
+            commits = self.spark.read.schema("number long, folder string").parquet(
+                f"{self.root}/current")
+        except AnalysisException:
+            return None
+        return commits.agg(F.max(F.struct("number", "folder")).alias("last")).first()["last"]
+
+    def current(self) -> Release | None:
+        """What the last complete run wrote, if there was one."""
+        last = self._last()
+        return last and Release(self.spark, f"{self.root}/releases/{last.folder}")
+
+    def new_release(self) -> Release:
+        return Release(self.spark, f"{self.root}/releases/{uuid.uuid4().hex}")
+
+    def commit(self, release: Release) -> None:
+        """Switch readers to ``release``."""
+        last = self._last()
+        row = (last.number + 1 if last else 1, release.path.rsplit("/", 1)[1])
+        (self.spark.createDataFrame([row], "number long, folder string").coalesce(1)
+         .write.mode("append").parquet(f"{self.root}/current"))
+
+
+def stored_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table below ``root``, from the current release of a ``TableSet`` if
+    there is one, else the newest version of the ``PublishedTable``."""
+    release = TableSet(spark, root).current()
+    return release.read(name) if release else PublishedTable(spark, root, name).read()

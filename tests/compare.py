@@ -9,13 +9,13 @@ from decimal import Decimal
 import duckdb
 
 from returnscope.plans.reference_sql import statement
-from returnscope.schemas import RAW_FEEDS
+from returnscope.schemas import RAW_SCHEMAS
 
 
 def duckdb_rows(base: str, name: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for feed in RAW_FEEDS:
+    for feed in RAW_SCHEMAS:
         con.execute(f"CREATE VIEW {feed} AS SELECT * FROM read_parquet('{base}/{feed}.parquet')")
     cur = con.execute(statement(name))
     cols = [d[0] for d in cur.description]
