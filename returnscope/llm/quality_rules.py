@@ -7,7 +7,9 @@ length compare. Texts below a fixed ratio are dropped, and so are very short
 and very repetitive ones.
 
 All of it is column expressions. The slot counts combine before the shuffle,
-and only the table of ``SLOTS`` ratios passes through the driver.
+and only the table of ``SLOTS`` ratios passes through the driver. Texts that are
+surely not trusted are told by a bitmap of fixed size, so that only the others
+are joined with the ids of trusted texts.
 """
 
 from __future__ import annotations
@@ -21,6 +23,9 @@ SLOTS = 1 << 14
 LEAST_RATIO = -0.06
 BLANKS = r"[\x20\x09-\x0D]+"
 WINDOW = 8
+# Bits of the filter of trusted ids (512 kB). With more than a few million
+# trusted ids most texts pass it and are joined; results stay the same.
+FILTER_BITS = 1 << 22
 
 
 def _bound(value: Column, use) -> Column:
@@ -64,22 +69,43 @@ def repeated_words(own: Column) -> Column:
         F.size(F.array_distinct(w)) < F.size(w), covered(w)).otherwise(0))).otherwise(0)
 
 
+def _id_bit() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+
+
+def perhaps_in(ids: DataFrame) -> Column:
+    """Whether a row's ``doc_id`` may be one of ``ids``: true for all of them and
+    for few others."""
+    at = _id_bit()
+    found = ids.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")).collect()
+    size = 32768 // 8
+    table = bytearray(FILTER_BITS // 8)
+    for part, bits in found:
+        table[(part - 1) * size:part * size] = bits
+    byte = F.substring(F.lit(bytes(table)), (F.floor((at - 1) / 8) + 1).cast("int"), F.lit(1))
+    value = F.conv(F.hex(byte), 16, 10).cast("int")
+    return F.getbit(value, F.pmod(at - 1, F.lit(8)).cast("int")) == 1
+
+
+def _slot_counts(docs: DataFrame) -> dict[int, int]:
+    slots = docs.select(F.explode(_bound(words(F.col("text")), _slots)).alias("slot"))
+    return dict(slots.groupBy("slot").count().collect())
+
+
 def slot_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Logarithm of trusted over raw probability per slot. ``trusted`` has the
     ``doc_id`` of trusted texts; with none of them all ratios are 0."""
-    ids = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1))
-    flagged = docs.select("doc_id", "text").join(ids, "doc_id", "left")
-    counts = (flagged.select("trusted", F.explode(_bound(words(F.col("text")), _slots)).alias("slot"))
-              .groupBy("slot").agg(F.count("*").alias("raw"), F.count("trusted").alias("trusted"))
-              .collect())
-    raw_total = sum(r.raw for r in counts)
-    trusted_total = sum(r.trusted for r in counts)
+    ids = trusted.select("doc_id").where(F.col("doc_id").isNotNull())
+    good = docs.select("doc_id", "text").where(perhaps_in(ids)).join(ids, "doc_id", "left_semi")
+    raw, own = _slot_counts(docs), _slot_counts(good)
+    raw_total, trusted_total = sum(raw.values()), sum(own.values())
     ratios = [0.0] * SLOTS
-    for r in counts:
+    for slot, count in raw.items():
         # Trusted counts are smoothed by as many draws from the raw shares as
         # there are slots.
-        share = (r.trusted + SLOTS * r.raw / raw_total) / (trusted_total + SLOTS)
-        ratios[r.slot] = round(math.log(share * raw_total / r.raw), 5)
+        share = (own.get(slot, 0) + SLOTS * count / raw_total) / (trusted_total + SLOTS)
+        ratios[slot] = round(math.log(share * raw_total / count), 5)
     return ratios
 
 
