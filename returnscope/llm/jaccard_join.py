@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from returnscope.llm.components import connected_components
 from returnscope.llm.hashing import run_hashes, word_hashes, words_of
-from returnscope.llm.packed_text import packed_texts, unpacked
+from returnscope.llm.packed_text import in_steps, packed_texts, unpacked
 from returnscope.llm.stored import in_filter, key_filter, stored
 
 WIDTH = 5
@@ -54,12 +54,15 @@ def _common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(t.as_py(), width) for t in batch.column(0)]
-            found, counts = np.unique(np.concatenate(sets), return_counts=True)
-            often = counts >= max(4, len(sets) // (2 * COMMON))
+            # All shingles of the batch in one array, which is sorted in place.
+            found = np.concatenate([shingle_set(t.as_py(), width) for t in batch.column(0)])
+            found.sort()
+            starts = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else found
+            counts = np.diff(np.append(starts, len(found))).astype(np.int64)
+            often = counts >= max(4, batch.num_rows // (2 * COMMON))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found[often].view(np.int64)), pa.array(counts[often])],
-                names=["shingle", "docs"])
+                [pa.array(found[starts[often].astype(np.int64)].view(np.int64)),
+                 pa.array(counts[often])], names=["shingle", "docs"])
 
     least = F.greatest(F.lit(8), F.lit(docs.count() // COMMON))
     rows = (docs.select("text").mapInArrow(run, "shingle long, docs long")
@@ -76,7 +79,7 @@ def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, numbers = common.value
-        for batch in batches:
+        for batch in in_steps(batches):
             size, whole, first = [], [], []
             for text in batch.column(1):
                 own = shingle_set(text.as_py(), width)

@@ -11,12 +11,22 @@ from pyspark.sql import DataFrame
 from returnscope.llm.stored import in_filter
 
 
+# Rows handled at a time, so that a batch of long texts needs little memory.
+STEP = 500
+
+
+def in_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, STEP):
+            yield batch.slice(start, STEP)
+
+
 def packed_texts(docs: DataFrame, wanted=None) -> DataFrame:
     """``doc_id, size, packed``; a null text becomes an empty one. With a
     filter ``wanted`` (see ``key_filter``) only of the ids that pass it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_steps(batches):
             if wanted is not None:
                 batch = batch.filter(pa.array(passing(wanted.value, batch.column(0))))
             texts = [(t.as_py() or "").encode() for t in batch.column(1)]
