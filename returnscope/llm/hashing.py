@@ -7,8 +7,8 @@ import xxhash
 
 from returnscope.llm.worker_memory import remembered
 
-# Words remembered per Python worker, each with its hash (about 110 MB).
-REMEMBERED_WORDS = 600_000
+# Words remembered per Python worker, each with its hash (about 45 MB).
+REMEMBERED_WORDS = 250_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 SECOND = np.uint64(0xBF58476D1CE4E5B9)
 

@@ -31,7 +31,7 @@ UPDATES = 16_000
 # Step size, its offset, and the L1 and L2 penalties.
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.02
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 PARTS = re.compile(rb"(.*?)([!-/:-@\[-`{-~]*)", re.DOTALL).fullmatch
 
 

@@ -15,6 +15,7 @@ from returnscope.session import new_run_dir
 # pieces of PIECE words of 64 bits.
 FILTER_BITS = 1 << 26
 PIECE = 1024
+FIRST, SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -26,7 +27,8 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def key_filter(keys: DataFrame):
-    """A broadcast bitmap of the longs in the only column of ``keys``.
+    """A broadcast bitmap of the longs in the only column of ``keys``, two bits
+    for each.
 
     ``in_filter`` is true for all of them and for few others, so rows that
     cannot have a partner need not be shuffled for a join. The more keys, the
@@ -34,7 +36,8 @@ def key_filter(keys: DataFrame):
     """
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = np.unique(_bit(batch.column(0).drop_null().to_numpy()))
+            own = batch.column(0).drop_null().to_numpy()
+            bits = np.unique(np.concatenate([_bit(own), _bit(own, SECOND)]))
             at, starts = np.unique(bits >> np.uint64(6), return_index=True)
             ones = np.left_shift(np.uint64(1), bits & np.uint64(63))
             joined = np.bitwise_or.reduceat(ones, starts) if len(starts) else ones
@@ -59,10 +62,15 @@ def key_filter(keys: DataFrame):
 
 
 def in_filter(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    bits = _bit(keys)
+    found = _is_set(table, _bit(keys))
+    found[found] = _is_set(table, _bit(keys[found], SECOND))
+    return found
+
+
+def _is_set(table: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return table[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1) > 0
 
 
-def _bit(keys: np.ndarray) -> np.ndarray:
-    mixed = keys.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(38)
+def _bit(keys: np.ndarray, factor: np.uint64 = FIRST) -> np.ndarray:
+    mixed = keys.astype(np.int64).view(np.uint64) * FIRST
+    return (mixed ^ (mixed >> np.uint64(32))) * factor >> np.uint64(38)

@@ -13,6 +13,7 @@ import time
 from collections.abc import Callable
 from typing import Any
 
+import pyarrow as pa
 from pyspark import TaskContext
 
 IDLE_SECONDS = 2
@@ -39,3 +40,4 @@ def _forget_when_idle(name: Any) -> None:
             return
         idle = idle + 1 if TaskContext.get() is None else 0
     _kept.pop(name, None)
+    pa.default_memory_pool().release_unused()
