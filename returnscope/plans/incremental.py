@@ -3,15 +3,15 @@
 Both jobs recompute from all requests seen so far for just the affected
 items or months, so repeating a batch or restarting after a stop yields the
 same table (nothing is added as a delta, so nothing can be counted twice).
-Tables are kept by purchase month: only months whose rows change are written,
-and readers switch to them at once when all are complete. A run that finds its
-table already there goes on from it instead of building it again.
+Only lines (of the fact) or months (of the leakage table) that change are
+written, and readers switch to them at once when all are complete. A run that
+finds its table already there compares it with the feeds, as orders, prices or
+ratings may have changed as well, and writes what differs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from returnscope.plans.order_details import fact_from_feeds
 from returnscope.schemas import ORDER_DETAILS_COLUMNS
 from returnscope.session import cut_lineage
 from returnscope.sources.feeds import Feeds
-from returnscope.sources.tables import MonthlyTable
+from returnscope.sources.tables import KeyedTable, MonthlyTable
 
 DEFAULT_CUTOFF = dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc)
 RETURN_COLUMNS = ["is_returned", "return_reason", "days_to_return", "refund_amount",
@@ -52,12 +52,6 @@ def split_by_ingest(requests: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF,
     return early, [late.where(slice_no == i) for i in range(batches)]
 
 
-def _late_batches(table: MonthlyTable, batches: list[DataFrame]) -> list[DataFrame]:
-    """All late requests at once for a table that exists, as some of them may
-    be in it already; otherwise batch by batch."""
-    return [reduce(DataFrame.unionByName, batches)] if table.versions() else batches
-
-
 def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn("order_month", F.coalesce(order_month(), F.lit("unknown")))
 
@@ -66,7 +60,7 @@ def _orders_of(purchases: DataFrame, items: DataFrame) -> DataFrame:
     return purchases.join(items.select("order_id").distinct(), "order_id", "left_semi")
 
 
-def merge_late_returns(feeds: Feeds, table: MonthlyTable, seen: DataFrame,
+def merge_late_returns(feeds: Feeds, table: KeyedTable, seen: DataFrame,
                        batch: DataFrame) -> int:
     """Merge one batch of late requests into the order_details ``table``;
     returns the number of lines whose return fields changed."""
@@ -91,41 +85,28 @@ def merge_late_returns(feeds: Feeds, table: MonthlyTable, seen: DataFrame,
     for c in RETURN_COLUMNS:
         eq = F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
         same = eq if same is None else same & eq
-    changed = (fresh.alias("n").join(now.alias("o"), ITEM_KEY, "inner").where(~same)
-               .select(*ITEM_KEY, *[F.col(f"n.{c}").alias(c) for c in RETURN_COLUMNS],
-                       F.col("o.order_month").alias("order_month")))
-    changed = cut_lineage(changed)
-    n_changed = changed.count()
-    if n_changed == 0:
-        return 0
-    months = changed.select("order_month").distinct()
-    rewritten = (current.join(months, "order_month", "left_semi").alias("c")
-                 .join(changed.alias("x"), ITEM_KEY, "left")
-                 .select(*[F.col(f"c.{c}") for c in current.columns
-                           if c not in RETURN_COLUMNS and c not in ITEM_KEY],
-                         *ITEM_KEY,
-                         *[F.when(F.col("x.order_month").isNotNull(), F.col(f"x.{c}"))
-                           .otherwise(F.col(f"c.{c}")).alias(c) for c in RETURN_COLUMNS]))
-    table.replace_months(rewritten)
-    return n_changed
+    others = [c for c in current.columns if c not in RETURN_COLUMNS and c not in ITEM_KEY]
+    return table.change(fresh.alias("n").join(now.alias("o"), ITEM_KEY, "inner").where(~same)
+                        .select(*ITEM_KEY, *[F.col(f"o.{c}").alias(c) for c in others],
+                                *[F.col(f"n.{c}").alias(c) for c in RETURN_COLUMNS]))
 
 
 def upsert_late_returns(spark: SparkSession, base: str, root: str,
                         cutoff: dt.datetime = DEFAULT_CUTOFF, batches: int = 2) -> DataFrame:
     """Build order_details with the requests ingested before ``cutoff``, then
     merge the later ones batch by batch; returns the merged return fields of
-    every line."""
+    every line. A table that exists is brought to the state of the feeds."""
     feeds = Feeds(spark, base)
-    early, late = split_by_ingest(feeds.return_requests, cutoff, batches)
-    table = MonthlyTable(spark, f"{root}/order_details")
-    late = _late_batches(table, late)
-    if not table.versions():
-        table.replace_months(_with_month(
-            fact_from_feeds(feeds, early).select(*ORDER_DETAILS_COLUMNS)))
-    seen = early
-    for batch in late:
-        seen = seen.unionByName(batch)
-        merge_late_returns(feeds, table, seen, batch)
+    table = KeyedTable(spark, f"{root}/order_lines", ITEM_KEY)
+    if table.parts():
+        table.bring_to(cut_lineage(_with_month(fact_from_feeds(feeds).select(*ORDER_DETAILS_COLUMNS))))
+    else:
+        early, late = split_by_ingest(feeds.return_requests, cutoff, batches)
+        table.create(_with_month(fact_from_feeds(feeds, early).select(*ORDER_DETAILS_COLUMNS)))
+        seen = early
+        for batch in late:
+            seen = seen.unionByName(batch)
+            merge_late_returns(feeds, table, seen, batch)
     return table.read().select(*ITEM_KEY, *RETURN_COLUMNS)
 
 
@@ -145,7 +126,10 @@ def refresh_leakage_months(spark: SparkSession, feeds: Feeds, table: MonthlyTabl
                     .drop("_m"))
     scoped = Feeds(spark, feeds.base, feeds.fmt)
     scoped._cache["purchases"] = month_orders
-    fresh = build_revenue_leakage(fact_from_feeds(scoped, seen))
+    return _replace_changed(table, build_revenue_leakage(fact_from_feeds(scoped, seen)))
+
+
+def _replace_changed(table: MonthlyTable, fresh: DataFrame) -> list[str]:
     same = [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in LEAKAGE_COLUMNS]
     changed = cut_lineage(fresh.alias("n").join(table.read().alias("o"), same, "left_anti"))
     return table.replace_months(changed) if changed.count() else []
@@ -155,15 +139,17 @@ def incremental_revenue_leakage(spark: SparkSession, base: str, root: str,
                                 cutoff: dt.datetime = DEFAULT_CUTOFF,
                                 batches: int = 2) -> DataFrame:
     """Monthly leakage built from the requests ingested before ``cutoff``,
-    then kept current batch by batch by rewriting only the months that change."""
+    then kept current batch by batch by rewriting only the months that change.
+    A table that exists gets every month in which it differs from the feeds."""
     feeds = Feeds(spark, base)
-    early, late = split_by_ingest(feeds.return_requests, cutoff, batches)
     table = MonthlyTable(spark, f"{root}/revenue_leakage")
-    late = _late_batches(table, late)
-    if not table.versions():
+    if table.versions():
+        _replace_changed(table, build_revenue_leakage(fact_from_feeds(feeds)))
+    else:
+        early, late = split_by_ingest(feeds.return_requests, cutoff, batches)
         table.replace_months(build_revenue_leakage(fact_from_feeds(feeds, early)))
-    seen = early
-    for batch in late:
-        seen = seen.unionByName(batch)
-        refresh_leakage_months(spark, feeds, table, seen, batch)
+        seen = early
+        for batch in late:
+            seen = seen.unionByName(batch)
+            refresh_leakage_months(spark, feeds, table, seen, batch)
     return table.read().select(*LEAKAGE_COLUMNS)

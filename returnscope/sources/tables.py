@@ -10,6 +10,9 @@ A table that changes month by month is a ``MonthlyTable``: its manifest names
 the version that holds each month, so an update writes only the months that
 change and a stop at any point leaves the table as it was before or after.
 
+A table of which single lines change is a ``KeyedTable``: changed lines go to
+small files that are merged in when the table is read.
+
 Tables that belong together are a ``TableSet``: readers switch to all new ones
 at once.
 """
@@ -17,6 +20,7 @@ at once.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -134,6 +138,91 @@ class MonthlyTable:
         return months
 
 
+class KeyedTable:
+    """A table whose lines, named by the columns ``key``, are replaced one by one.
+
+    Changed lines are written whole, as a small table of their own; one appended
+    manifest row makes them count. Readers take the last full copy, leave out
+    the lines changed since and add their newest state. Once those make up a
+    fifth of the table, the next change writes a new full copy, so reading stays
+    cheap and, over time, writing follows what changes. Full copies are
+    partitioned by ``order_month``, which is never null."""
+
+    MANIFEST = "version long, folder string, full boolean, rows long"
+    MOST_CHANGED = 0.2
+
+    def __init__(self, spark: SparkSession, path: str, key: list[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+
+    def parts(self) -> list[Row]:
+        """The last full copy and the changes since, oldest first."""
+        try:
+            rows = self.spark.read.schema(self.MANIFEST).parquet(f"{self.path}/manifest").collect()
+        except AnalysisException:
+            return []
+        rows.sort(key=lambda r: r.version)
+        return rows[max(i for i, r in enumerate(rows) if r.full):]
+
+    def _stored(self, part: Row) -> DataFrame:
+        rows = self.spark.read.parquet(f"{self.path}/data/{part.folder}")
+        return rows.withColumn("order_month", F.col("order_month").cast("string"))
+
+    def read(self) -> DataFrame:
+        parts = self.parts()
+        if not parts:
+            raise FileNotFoundError(f"{self.path} has no committed lines")
+        lines = self._stored(parts[0])
+        if len(parts) == 1:
+            return lines
+        changes = reduce(DataFrame.unionByName, [
+            self._stored(part).withColumn("_version", F.lit(part.version)) for part in parts[1:]])
+        newest = (changes.groupBy(*self.key)
+                  .agg(F.max_by(F.struct("_gone", *[c for c in lines.columns if c not in self.key]),
+                                "_version").alias("line"))
+                  .select(*self.key, "line.*"))
+        return (lines.join(newest.select(*self.key), self.key, "left_anti")
+                .unionByName(newest.where("NOT _gone").drop("_gone")))
+
+    def _write(self, df: DataFrame, full: bool) -> int:
+        parts = self.parts()
+        version = parts[-1].version + 1 if parts else 1
+        folder = f"v{version}-{uuid.uuid4().hex}"
+        (df.write.partitionBy("order_month") if full else df.write).parquet(f"{self.path}/data/{folder}")
+        rows = self.spark.read.parquet(f"{self.path}/data/{folder}").count()
+        if rows or full:
+            (self.spark.createDataFrame([(version, folder, full, rows)], self.MANIFEST).coalesce(1)
+             .write.mode("append").parquet(f"{self.path}/manifest"))
+        return rows
+
+    def create(self, df: DataFrame) -> None:
+        """Write the first or a new full copy."""
+        self._write(df, full=True)
+
+    def change(self, df: DataFrame, gone: DataFrame | None = None) -> int:
+        """Put the lines of ``df`` in place of those with the same key or beside
+        them, and take out the lines of ``gone``; returns how many there were."""
+        lines = df.withColumn("_gone", F.lit(False))
+        if gone is not None:
+            lines = lines.unionByName(gone.withColumn("_gone", F.lit(True)))
+        rows = self._write(lines, full=False)
+        first, *changes = self.parts()
+        if sum(part.rows for part in changes) > self.MOST_CHANGED * first.rows:
+            self.create(self.read())
+        return rows
+
+    def bring_to(self, df: DataFrame) -> int:
+        """Change the lines in which the table differs from ``df``; returns how
+        many there were."""
+        now = self.read()
+        fresh = df.select(now.columns)
+        same = [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in now.columns if c not in self.key]
+        keys = [F.col(f"n.{c}") == F.col(f"o.{c}") for c in self.key]
+        new = fresh.alias("n").join(now.alias("o"), [*keys, *same], "left_anti")
+        return self.change(new, now.join(fresh, self.key, "left_anti"))
+
+
 class Release:
     """One run's tables of a ``TableSet``, in a folder of their own."""
 
