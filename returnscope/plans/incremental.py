@@ -97,7 +97,7 @@ def upsert_late_returns(spark: SparkSession, base: str, root: str,
     merge the later ones batch by batch; returns the merged return fields of
     every line. A table that exists is brought to the state of the feeds."""
     feeds = Feeds(spark, base)
-    table = KeyedTable(spark, f"{root}/order_lines", ITEM_KEY)
+    table = KeyedTable(spark, f"{root}/order_lines", ITEM_KEY, ["order_month"])
     if table.parts():
         table.bring_to(cut_lineage(_with_month(fact_from_feeds(feeds).select(*ORDER_DETAILS_COLUMNS))))
     else:

@@ -306,6 +306,12 @@ def load_marts(spark: SparkSession, base: str) -> DataFrame:
     return run(spark, base, root=_run_root(spark, "warehouse"))
 
 
+def publish_closes(spark: SparkSession, base: str) -> DataFrame:
+    from returnscope.plans.publish import publish_closes as run
+
+    return run(spark, base, _run_root(spark, "closes"))
+
+
 def export_marts_csv(spark: SparkSession, base: str) -> DataFrame:
     from returnscope.plans.publish import export_marts_csv as run
 

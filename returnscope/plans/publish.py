@@ -8,9 +8,12 @@ executor would have to replay.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from returnscope.plans import marts
 from returnscope.plans.order_details import fact_from_feeds
@@ -62,6 +65,33 @@ def load_marts(spark: SparkSession, base: str, target=None, root: str | None = N
     return load_tables(spark, mart_frames(fact), target or WarehouseTarget(root))
 
 
+CLOSES = [dt.datetime(2023, month, 1, tzinfo=dt.timezone.utc) for month in (1, 4, 7, 10)]
+
+
+def publish_closes(spark: SparkSession, base: str, root: str,
+                   closes: list[dt.datetime] = CLOSES, keep: int = 2) -> DataFrame:
+    """Publish order_details as known at each close, that is with the return
+    requests that had arrived, and keep only the newest ``keep`` versions.
+
+    Returns items, returns and refunds of each version still stored, read from
+    it. The storage used depends on ``keep``, not on the number of closes."""
+    feeds, table = Feeds(spark, base), PublishedTable(spark, root, "order_details")
+    stored = {}
+    for close in closes:
+        known = feeds.return_requests.where(F.col("ingested_at") < F.lit(close))
+        version, _ = table.publish(fact_from_feeds(feeds, known).select(*ORDER_DETAILS_COLUMNS))
+        stored[version] = close
+        for old in table.expire(keep):
+            del stored[old]
+    return reduce(DataFrame.unionByName, [
+        table.read(version).agg(
+            F.count(F.lit(1)).alias("items"),
+            F.coalesce(F.sum("is_returned"), F.lit(0)).alias("returns"),
+            F.coalesce(F.sum("refund_amount"), F.lit(0)).cast("decimal(22,2)").alias("refund"))
+        .select(F.lit(close).alias("closed_at"), "items", "returns", "refund")
+        for version, close in stored.items()])
+
+
 def export_marts_csv(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Write order_details and the marts as header CSV folders below
     ``out_dir`` (overwriting) and report rows written and read back."""

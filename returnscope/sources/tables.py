@@ -20,6 +20,8 @@ at once.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -27,11 +29,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has written."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 class PublishedTable:
     def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark = spark
         self.name = name
         self.path = f"{root.rstrip('/')}/{name}"
+        self._published: list[int] = []
 
     def _manifest(self) -> DataFrame | None:
         try:
@@ -82,6 +91,7 @@ class PublishedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.version_path(version))
+        self._published.append(version)
         rows = self.spark.read.parquet(self.version_path(version)).count()
         commit = self.spark.createDataFrame(
             [(int(version), int(rows))], "version long, rows long"
@@ -89,6 +99,39 @@ class PublishedTable:
         commit.coalesce(1).write.mode("append").parquet(f"{self.path}/manifest")
         return version, rows
 
+    @contextmanager
+    def reading(self, version: int | None = None) -> Iterator[DataFrame]:
+        """The rows of a version that is not removed as long as the block runs."""
+        mark = f"{self.path}/readers/{uuid.uuid4().hex}"
+        while True:
+            chosen = self.current_version() if version is None else version
+            self.spark.createDataFrame([(chosen,)], "version long").coalesce(1).write.parquet(mark)
+            # A version removed just before the mark was there is not read.
+            if version is not None or chosen == self.current_version():
+                break
+            _remove(self.spark, mark)
+        try:
+            yield self.read(chosen)
+        finally:
+            _remove(self.spark, mark)
+
+    def expire(self, keep: int = 2) -> list[int]:
+        """Remove versions older than the newest ``keep`` that this object has
+        published; returns them. One that somebody is ``reading`` stays until a
+        later call."""
+        manifest = self._manifest()
+        versions = sorted(r.version for r in manifest.select("version").collect()) if manifest else []
+        try:
+            read = {r.version for r in self.spark.read.schema("version long").option(
+                "recursiveFileLookup", "true").parquet(f"{self.path}/readers").collect()}
+        except AnalysisException:
+            read = set()
+        old = [v for v in versions[:-keep] if v in self._published and v not in read]
+        for version in old:
+            _remove(self.spark, self.version_path(version))
+            self._published.remove(version)
+        return old
+
 
 class MonthlyTable:
     """A table of which single months (column ``order_month``, never null) are
@@ -145,16 +188,19 @@ class KeyedTable:
     manifest row makes them count. Readers take the last full copy, leave out
     the lines changed since and add their newest state. Once those make up a
     fifth of the table, the next change writes a new full copy, so reading stays
-    cheap and, over time, writing follows what changes. Full copies are
-    partitioned by ``order_month``, which is never null."""
+    cheap and, over time, writing follows what changes. Writing the same changes
+    again leaves the same table. Full copies can be partitioned by text columns
+    without nulls."""
 
     MANIFEST = "version long, folder string, full boolean, rows long"
     MOST_CHANGED = 0.2
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str]):
+    def __init__(self, spark: SparkSession, path: str, key: list[str],
+                 partition_by: list[str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
+        self.partition_by = partition_by or []
 
     def parts(self) -> list[Row]:
         """The last full copy and the changes since, oldest first."""
@@ -167,7 +213,7 @@ class KeyedTable:
 
     def _stored(self, part: Row) -> DataFrame:
         rows = self.spark.read.parquet(f"{self.path}/data/{part.folder}")
-        return rows.withColumn("order_month", F.col("order_month").cast("string"))
+        return rows.withColumns({c: F.col(c).cast("string") for c in self.partition_by})
 
     def read(self) -> DataFrame:
         parts = self.parts()
@@ -189,7 +235,8 @@ class KeyedTable:
         parts = self.parts()
         version = parts[-1].version + 1 if parts else 1
         folder = f"v{version}-{uuid.uuid4().hex}"
-        (df.write.partitionBy("order_month") if full else df.write).parquet(f"{self.path}/data/{folder}")
+        writer = df.write.partitionBy(*self.partition_by) if full else df.write
+        writer.parquet(f"{self.path}/data/{folder}")
         rows = self.spark.read.parquet(f"{self.path}/data/{folder}").count()
         if rows or full:
             (self.spark.createDataFrame([(version, folder, full, rows)], self.MANIFEST).coalesce(1)
@@ -203,6 +250,8 @@ class KeyedTable:
     def change(self, df: DataFrame, gone: DataFrame | None = None) -> int:
         """Put the lines of ``df`` in place of those with the same key or beside
         them, and take out the lines of ``gone``; returns how many there were."""
+        if not self.parts():
+            return self._write(df, full=True)
         lines = df.withColumn("_gone", F.lit(False))
         if gone is not None:
             lines = lines.unionByName(gone.withColumn("_gone", F.lit(True)))

@@ -2,7 +2,8 @@
 
 The stream aggregates by item key (state: one row per key with the line's
 values and how many copies arrived) and emits changed keys; each
-micro-batch replaces those keys in the published line table.
+micro-batch writes only those to the line table. A repeated micro-batch writes
+the same lines again, which changes nothing.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from returnscope.sources.tables import PublishedTable
+from returnscope.sources.tables import KeyedTable
 from returnscope.streaming.runner import read_feed_stream, start
 
 ITEM_KEY = ["order_id", "order_item_id"]
@@ -28,21 +29,10 @@ def line_updates(lines: DataFrame) -> DataFrame:
 def start_line_dedupe(spark: SparkSession, source_path: str, state_dir: str,
                       max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
-    table = PublishedTable(spark, state_dir, RESULT)
+    table = KeyedTable(spark, f"{state_dir}/{RESULT}", ITEM_KEY)
 
     def commit(changed: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if table.has_version(version):
-            return
-        staged = f"{state_dir}/batches/{version}"
-        changed.write.mode("overwrite").parquet(staged)
-        changed = spark.read.parquet(staged)
-        previous = table.current_version()
-        merged = changed
-        if previous is not None:
-            kept = table.read(previous).join(changed.select(*ITEM_KEY), ITEM_KEY, "left_anti")
-            merged = kept.unionByName(changed)
-        table.publish(merged, version=version)
+        table.change(changed)
 
     stream = read_feed_stream(spark, "purchase_lines", source_path, max_files_per_trigger)
     return start(line_updates(stream), "update", commit, f"{state_dir}/checkpoint",
@@ -50,4 +40,4 @@ def start_line_dedupe(spark: SparkSession, source_path: str, state_dir: str,
 
 
 def read_lines(spark: SparkSession, state_dir: str) -> DataFrame:
-    return PublishedTable(spark, state_dir, RESULT).read()
+    return KeyedTable(spark, f"{state_dir}/{RESULT}", ITEM_KEY).read()

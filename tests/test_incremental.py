@@ -33,7 +33,7 @@ def test_upsert_late_returns_equals_rebuild_also_after_a_stop(spark, sf001, monk
     with pytest.raises(RuntimeError, match="stopped"):
         incremental.upsert_late_returns(spark, sf001, root)
     monkeypatch.undo()
-    table = KeyedTable(spark, f"{root}/order_lines", ITEM_KEY)
+    table = KeyedTable(spark, f"{root}/order_lines", ITEM_KEY, ["order_month"])
     assert table.read().count() == len(full)
 
     assert_same_rows(_rows(incremental.upsert_late_returns(spark, sf001, root)), full)
@@ -45,7 +45,7 @@ def test_upsert_writes_only_changed_lines(spark, sf001):
     root = tempfile.mkdtemp(prefix="upsert-", dir="/tmp")
     merged = _rows(incremental.upsert_late_returns(spark, sf001, root))
     assert_same_rows(merged, _rows(jobs.order_details(spark, sf001).select(*ITEM_KEY, *RETURN_COLS)))
-    first, *changes = KeyedTable(spark, f"{root}/order_lines", ITEM_KEY).parts()
+    first, *changes = KeyedTable(spark, f"{root}/order_lines", ITEM_KEY, ["order_month"]).parts()
     late = Feeds(spark, sf001).return_requests.where(F.col("ingested_at") >= F.lit(incremental.DEFAULT_CUTOFF))
     assert first.rows == len(merged) and len(changes) == 2
     assert 0 < sum(part.rows for part in changes) <= late.select(*ITEM_KEY).distinct().count()
@@ -73,14 +73,14 @@ def test_tables_follow_new_orders_and_prices(spark, growing_feeds):
         lines = incremental.upsert_late_returns(spark, folder, root)
         details = jobs.order_details(spark, folder)
         assert_same_rows(_rows(lines), _rows(details.select(*ITEM_KEY, *RETURN_COLS)))
-        stored = KeyedTable(spark, f"{root}/order_lines", ITEM_KEY).read()
+        stored = KeyedTable(spark, f"{root}/order_lines", ITEM_KEY, ["order_month"]).read()
         assert_same_rows(_rows(stored.select(details.columns)), _rows(details))
         assert_same_rows(_rows(incremental.incremental_revenue_leakage(spark, folder, root)),
                          _rows(jobs.revenue_leakage(spark, folder)))
 
 
 def test_lines_change_come_and_go(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["order_month"])
     schema = "id long, v string, order_month string"
 
     def lines(*rows):

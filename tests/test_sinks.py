@@ -96,3 +96,34 @@ def test_cause_of_a_failed_table_is_logged(spark, caplog):
 
     assert load_tables(spark, {"t": broken}, WarehouseTarget("unused")).first()["status"] == "failed"
     assert "no such feed" in caplog.text
+
+
+def test_old_versions_go_unless_somebody_reads_them(spark, tmp_path):
+    earlier = PublishedTable(spark, str(tmp_path), "t")
+    earlier.publish(spark.range(1))
+    table = PublishedTable(spark, str(tmp_path), "t")
+    for rows in (2, 3, 4):
+        table.publish(spark.range(rows))
+
+    def stored():
+        return sorted(int(p.name.split("=")[1]) for p in (tmp_path / "t/data").iterdir())
+
+    with table.reading(2) as slow:
+        assert table.expire(keep=1) == [3]
+        assert slow.count() == 2 and stored() == [1, 2, 4]
+    with table.reading() as newest:
+        assert table.expire(keep=1) == [2] and newest.count() == 4
+    # What another run has published is not this one's to remove.
+    assert stored() == [1, 4] and table.expire(keep=1) == []
+
+
+def test_storage_follows_what_is_kept(spark, odd, tmp_path):
+    from returnscope.plans import jobs
+    from returnscope.plans.publish import CLOSES, publish_closes
+
+    rows = publish_closes(spark, odd, str(tmp_path)).orderBy("closed_at").collect()
+    assert len(list((tmp_path / "order_details/data").iterdir())) == len(rows) == 2
+    assert [r.closed_at.month for r in rows] == [c.month for c in CLOSES[-2:]]
+    whole = jobs.control_totals(spark, odd).first()
+    assert rows[0]["items"] == rows[1]["items"] == whole["rows"]
+    assert rows[0].refund <= rows[1].refund <= whole["total_refund"]
