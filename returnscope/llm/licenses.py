@@ -1,16 +1,21 @@
 """Find licences in texts by the sentences that licence notices consist of.
 
-A text is normalised to lower-case words, known licence sentences are looked
-up in it and replaced by their identifiers, and the sequence of identifiers is
-matched against ordered rules: a rule fits where its sentences follow each
-other in its order with at most ``GAP`` other words between two of them. Where
-several rules fit at one place, the one with the most sentences counts.
+A text is normalised to lower-case words, known licence sentences are replaced
+by their identifiers, and the sequence of identifiers is matched against ordered
+rules: a rule fits where its sentences follow each other in its order with at
+most ``GAP`` other words between two of them. Where several rules fit at one
+place, the one with the most sentences counts.
+
+All sentences are looked up in one pass, so more of them cost no more time. One
+that lies within a longer one found there doesn't count: "version 2 or later" is
+not also "version 2".
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -32,20 +37,15 @@ SENTENCES = {
     "bsd-source": "Redistributions of source code must retain the above copyright notice",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice",
     "bsd-names": "may be used to endorse or promote products derived from this software",
-    "gpl3-notice": "licensed under the GNU General Public License, version 3",
-    "gpl2-notice": "licensed under the GNU General Public License, version 2",
-    "gpl-grant": "you can redistribute it and/or modify it under the terms of the GNU General "
-                 "Public License as published by the Free Software Foundation",
-    "gpl-version3": "either version 3 of the License, or",
-    "gpl-version2": "either version 2 of the License, or",
-    "cc-by-nc-4": "Licensed under CC BY-NC 4.0",
-    "cc-by-sa-4": "Licensed under CC BY-SA 4.0",
-    "cc-by-4": "Licensed under CC BY 4.0",
-    "cc-by-4-long": "licensed under a Creative Commons Attribution 4.0 International License",
-    "cc-by-sa-4-long": "licensed under a Creative Commons Attribution-ShareAlike 4.0 "
-                       "International License",
-    "cc-by-nc-4-long": "licensed under a Creative Commons Attribution-NonCommercial 4.0 "
-                       "International License",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any "
+                 "purpose with or without fee is hereby granted",
+    "mpl2-header": "This Source Code Form is subject to the terms of the Mozilla Public License, "
+                   "v. 2.0",
+    "zlib-warranty": "This software is provided 'as-is', without any express or implied warranty",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including "
+                  "commercial applications, and to alter it and redistribute it freely",
+    "boost-notice": "Distributed under the Boost Software License, Version 1.0",
+    "unlicense": "This is free and unencumbered software released into the public domain",
     "reserved": "All rights reserved",
 }
 
@@ -59,19 +59,80 @@ RULES = [
     ("MIT", ("mit-licensed",)),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
-    ("GPL-3.0-or-later", ("gpl-grant", "gpl-version3")),
-    ("GPL-2.0-or-later", ("gpl-grant", "gpl-version2")),
-    ("GPL-3.0-only", ("gpl3-notice",)),
-    ("GPL-2.0-only", ("gpl2-notice",)),
-    ("CC-BY-NC-4.0", ("cc-by-nc-4",)),
-    ("CC-BY-NC-4.0", ("cc-by-nc-4-long",)),
-    ("CC-BY-SA-4.0", ("cc-by-sa-4",)),
-    ("CC-BY-SA-4.0", ("cc-by-sa-4-long",)),
-    ("CC-BY-4.0", ("cc-by-4",)),
-    ("CC-BY-4.0", ("cc-by-4-long",)),
+    ("ISC", ("isc-grant",)),
+    ("MPL-2.0", ("mpl2-header",)),
+    ("Zlib", ("zlib-warranty", "zlib-grant")),
+    ("BSL-1.0", ("boost-notice",)),
+    ("Unlicense", ("unlicense",)),
     ("All-rights-reserved", ("reserved",)),
 ]
 
+# Licences of the GNU family: short name, full name, versions.
+GNU_LICENSES = [
+    ("GPL", "GNU General Public License", ("2.0", "3.0")),
+    ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")),
+    ("LGPL", "GNU Library General Public License", ("2.0",)),
+    ("AGPL", "GNU Affero General Public License", ("3.0",)),
+]
+LATER = ["or (at your option) any later version", "or any later version", "or later"]
+
+# Creative Commons licences: what follows CC and what the full name says.
+CREATIVE_COMMONS = [
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]
+
+# Licences that notices name in full: identifier and names.
+NAMED = [
+    ("BSD-2-Clause", ["BSD 2-Clause License", "Simplified BSD License"]),
+    ("BSD-3-Clause", ["BSD 3-Clause License", "New BSD License"]),
+    ("ISC", ["ISC License"]),
+    ("MPL-2.0", ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"]),
+    ("EPL-1.0", ["Eclipse Public License, Version 1.0", "Eclipse Public License 1.0"]),
+    ("EPL-2.0", ["Eclipse Public License, Version 2.0", "Eclipse Public License 2.0"]),
+]
+
+
+def _add(license_: str, *texts: str) -> None:
+    """Know ``texts`` as sentences that, following each other, state a licence."""
+    names = tuple(" ".join(normalised(text).decode().split()) for text in texts)
+    SENTENCES.update(zip(names, texts))
+    RULES.append((license_, names))
+
+
+def _add_families() -> None:
+    for short, full, versions in GNU_LICENSES:
+        for version in versions:
+            spoken = {version, version.removesuffix(".0")}
+            for number in spoken:
+                for word in ("version ", "v", ""):
+                    notice = f"under the terms of the {full} {word}{number}"
+                    for text in (notice, notice.replace("terms of the ", "")):
+                        _add(f"{short}-{version}-only", text)
+                        for later in LATER:
+                            _add(f"{short}-{version}-or-later", f"{text} {later}")
+                grant = f"under the terms of the {full} as published by the Free Software Foundation"
+                for after in (f"version {number} of the License", f"version {number}"):
+                    _add(f"{short}-{version}-only", grant, after)
+                    for later in ["or", *LATER]:
+                        _add(f"{short}-{version}-or-later", grant, f"either {after} {later}")
+                        _add(f"{short}-{version}-or-later", grant, f"{after} {later}")
+    for short, full in CREATIVE_COMMONS:
+        for version in ("3.0", "4.0"):
+            _add(f"CC-{short}-{version}", f"Licensed under CC {short} {version}")
+            _add(f"CC-{short}-{version}",
+                 f"under a Creative Commons {full} {version} International License")
+            _add(f"CC-{short}-{version}", f"under a Creative Commons {full} {version} Unported License")
+    for license_, names in NAMED:
+        for name in names:
+            _add(license_, f"under the {name}")
+            _add(license_, f"under the terms of the {name}")
+    for license_ in sorted({name for name, _ in RULES if name != "All-rights-reserved"}):
+        _add(license_, f"SPDX-License-Identifier: {license_}")
+
+
 # Everything but ASCII letters and digits and bytes of other characters parts words.
 _PARTING = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 
@@ -83,24 +144,33 @@ def normalised(text: str) -> bytes:
     return b" " + b" ".join(text.encode().lower().translate(_PARTING).split()) + b" "
 
 
-_KNOWN = [(name, normalised(sentence)) for name, sentence in SENTENCES.items()]
-_ORDERED = sorted(RULES, key=lambda rule: -len(rule[1]))
+_add_families()
+_ORDERED = sorted(dict.fromkeys(RULES), key=lambda rule: -len(rule[1]))
+
+
+def _searcher() -> ahocorasick.Automaton:
+    found = ahocorasick.Automaton()
+    for name, sentence in SENTENCES.items():
+        words = normalised(sentence).decode("latin-1")
+        found.add_word(words, (name, len(words), words.count(" ") - 2))
+    found.make_automaton()
+    return found
+
+
+_KNOWN = _searcher()
 
 
 def sentences(text: str) -> list[tuple[int, int, str]]:
-    """First and last word number and identifier of each known sentence."""
-    data, places = normalised(text), []
-    if b" licen" not in data and b" reserved " not in data and b" permi" not in data \
-            and b" redistribut" not in data and b" software " not in data:
-        return []
-    for name, sentence in _KNOWN:
-        at = data.find(sentence)
-        while at >= 0:
-            places.append((at, name, sentence.count(b" ") - 2))
-            at = data.find(sentence, at + 1)
-    found, words, before = [], 0, 0
-    for at, name, more in sorted(places):
-        words += data.count(b" ", before, at)
+    """First and last word number and identifier of each known sentence that is
+    not part of a longer one."""
+    data = normalised(text).decode("latin-1")
+    places = sorted((end + 1 - size, -end, name, more) for end, (name, size, more) in _KNOWN.iter(data))
+    found, words, before, reached = [], 0, 0, 0
+    for at, end, name, more in places:
+        if -end <= reached:
+            continue
+        reached = -end
+        words += data.count(" ", before, at)
         before = at
         found.append((words, words + more, name))
     return found

@@ -3,6 +3,9 @@
 import random
 
 import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from returnscope.llm import language_id, licenses, quality_classifier, quality_rules, vector_search
 
@@ -97,7 +100,8 @@ def test_forward_backward_equals_enumeration():
 
 
 def test_licenses(spark):
-    grant = licenses.SENTENCES["gpl-grant"].replace(" ", "\n * ")
+    grant = ("you can redistribute it and/or modify it under the terms of the GNU General Public "
+             "License as published by the Free Software Foundation").replace(" ", "\n * ")
     texts = [f"Hello.\n{grant}, either version 3 of the License, or later", "Released under the MIT "
              "License. All rights reserved.", "this is licensed text", *ODD]
     found = [(r.doc_id, r.license) for r in licenses.scan(_docs(spark, texts)).collect()]
@@ -131,3 +135,30 @@ def test_small_and_skewed_tables_give_full_answers(spark):
         vectors = spark.createDataFrame(some + rows[:1] * repeats, "vec_id long, embedding array<double>")
         found = vector_search.nearest(vectors, vectors).groupBy("query_id").count().collect()
         assert {r.query_id: r["count"] for r in found} == {i: 20 for i, _ in some}
+
+
+@pytest.mark.parametrize("notice, license_", [
+    ("under the GNU General Public License, version 2 or (at your option) any later version", "GPL-2.0-or-later"),
+    ("licensed under the GNU General Public License, version 2.", "GPL-2.0-only"),
+    ("Released under the GNU Lesser General Public License v2.1 or later", "LGPL-2.1-or-later"),
+    ("SPDX-License-Identifier: AGPL-3.0-only", "AGPL-3.0-only"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "MPL-2.0"),
+    ("Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "CC-BY-SA-4.0"),
+    ("compatible with the GNU General Public License version 2", None)])
+def test_license_notices(notice, license_):
+    assert [f[0] for f in licenses.licenses(f"Some words. {notice} More words.")] == [license_][:bool(license_)]
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.one_of(st.sampled_from(sorted(licenses.SENTENCES.values())),
+                          st.sampled_from(["or later", "version 2", "word", "License", "é"])), max_size=6))
+def test_sentences_equal_a_search_for_each_of_them(parts):
+    """One search per sentence, at every word; what lies in a longer one goes."""
+    text = ", ".join(parts)
+    words = licenses.normalised(text).split()
+    known = {name: licenses.normalised(s).split() for name, s in licenses.SENTENCES.items()}
+    found = [(at, at + len(own) - 1, name) for name, own in known.items()
+             for at in range(len(words)) if words[at:at + len(own)] == own]
+    want = {(a, b) for a, b, _ in found
+            if not any(c <= a and b <= d and (a, b) != (c, d) for c, d, _ in found)}
+    assert {(a, b) for a, b, _ in licenses.sentences(text)} == want
