@@ -8,6 +8,7 @@ so that waiting workers leave their memory to those at work.
 
 from __future__ import annotations
 
+import ctypes
 import threading
 import time
 from collections.abc import Callable
@@ -41,3 +42,6 @@ def _forget_when_idle(name: Any) -> None:
         idle = idle + 1 if TaskContext.get() is None else 0
     _kept.pop(name, None)
     pa.default_memory_pool().release_unused()
+    # Under glibc, freed memory stays with the process unless it is asked for.
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
