@@ -16,7 +16,7 @@ from returnscope.llm import vector_search, whitening, window_packing
 from returnscope.llm.integer_vectors import on_grid
 from returnscope.llm.stored import stored
 
-PSEUDONYM_KEY = "spark.returnscope.pseudonymKey"
+PSEUDONYM_KEY = "spark.returnscope.pseudonymSecret"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,7 +50,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The key in the session setting ``spark.returnscope.pseudonymKey``; when
+    """The key in the session setting ``spark.returnscope.pseudonymSecret``; when
     it is unset, a new one, which links equal values within this run only."""
     return spark.conf.get(PSEUDONYM_KEY, None) or secrets.token_hex(16)
 
