@@ -4,12 +4,14 @@ The two halves of all vectors are quantised separately, so that ``CENTROIDS``
 centroids per half give CENTROIDS ** 2 cells. A query goes through the pairs
 of centroids from the nearest one on, by the sum of both halves' distances
 with a heap, until the visited cells hold ``share`` of all vectors and enough
-for a full answer; the entries of these cells are ranked by their exact inner product. Vectors
-without any clusters need a large share for a high recall; clustered ones
-reach it with a small one.
+for a full answer; the entries of these cells are ranked by their exact inner
+product. How large a share is needed is measured on a sample: vectors without
+any clusters need a large one for a high recall, clustered ones a small one.
 
-Queries and entries meet in blocks of bounded size, dealt by a hash of their
-id, so neither a popular cell nor many equal vectors end up in one task.
+Neighbouring cells make up blocks of about equal size, and large cells are
+divided among several. Every vector is sent to its one block, and a query only
+to the blocks of the cells that it visits. A task keeps one block in memory
+while the queries stream past it.
 """
 
 from __future__ import annotations
@@ -22,12 +24,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from returnscope.llm.stored import stored
+
 CENTROIDS = 64
 # The centroids are fitted on about so many vectors, chosen by a hash.
 SAMPLE_ROWS = 20_000
-SHARE = 0.6
-QUERY_BLOCK = 1_000
-ENTRY_BLOCK = 10_000
+# The share to visit is measured with about so many queries on that sample.
+SAMPLE_QUERIES = 1_000
+RECALL = 0.95
+# Vectors in a block, at most about; small tables still get MIN_BLOCKS blocks.
+BLOCK = 50_000
+MIN_BLOCKS = 16
+# Queries compared with a block at a time.
+TOGETHER = 100
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -78,102 +87,179 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = SHARE) -> DataFrame:
+def _sample(rows: DataFrame, total: int, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of about ``wanted`` of ``total`` rows, chosen by a hash."""
+    part = int(min(1.0, wanted / total) * (1 << 30))
+    some = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < part).orderBy("vec_id").collect()
+    return np.array([r.vec_id for r in some]), np.array([r.embedding for r in some])
+
+
+class Cells:
+    """The cells of the index, with the number of vectors in each."""
+
+    def __init__(self, points: np.ndarray):
+        self.half = points.shape[1] // 2
+        self.count = max(1, min(CENTROIDS, len(points) // 4))
+        self.left = fit(points[:, :self.half], self.count)
+        self.right = fit(points[:, self.half:], self.count)
+
+    def fill(self, sizes: np.ndarray) -> None:
+        """Count the vectors and divide the cells among blocks."""
+        self.sizes, self.total = sizes, int(sizes.sum())
+        self.starts = np.cumsum(sizes) - sizes
+        self.block = min(BLOCK, -(-self.total // MIN_BLOCKS))
+        self.blocks = -(-self.total // self.block)
+
+    def of(self, points: np.ndarray) -> np.ndarray:
+        return (assign(points[:, :self.half], self.left) * self.count
+                + assign(points[:, self.half:], self.right))
+
+    def distances(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of each query's halves from all centroids."""
+        return -queries[:, :self.half] @ self.left.T, -queries[:, self.half:] @ self.right.T
+
+    def block_of(self, ids: np.ndarray, cell: np.ndarray) -> np.ndarray:
+        """A cell's vectors are spread over its blocks by their id."""
+        mixed = ids.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(24)
+        place = self.starts[cell] + (mixed % self.sizes[cell].astype(np.uint64)).astype(np.int64)
+        return place // self.block
+
+    def blocks_within(self, first: np.ndarray, second: np.ndarray, limit: float) -> np.ndarray:
+        """The blocks of all cells up to a summed distance."""
+        near = np.flatnonzero(((first[:, None] + second).ravel() <= limit) & (self.sizes > 0))
+        change = np.zeros(self.blocks + 1, np.int64)
+        np.add.at(change, self.starts[near] // self.block, 1)
+        np.add.at(change, (self.starts[near] + self.sizes[near] - 1) // self.block + 1, -1)
+        return np.flatnonzero(np.cumsum(change)[:-1])
+
+    def share_for(self, recall: float, k: int, queries: tuple, sample: tuple) -> float:
+        """The share of all vectors to visit, so that ``recall`` of the ``k``
+        nearest of the sample are in visited cells."""
+        (names, asked), (ids, points) = queries, sample
+        cell, needed = self.of(points), []
+        for name, query, first, second in zip(names, asked, *self.distances(asked)) if len(names) else ():
+            scores = np.where(ids == name, -np.inf, points @ query)
+            best = np.argsort(-scores)[:min(k, int((ids != name).sum()))]
+            order = np.argsort((first[:, None] + second).ravel())
+            seen = np.empty(len(order))
+            seen[order] = np.cumsum(self.sizes[order])
+            needed.append(seen[cell[best]] / self.total)
+        needed = np.concatenate(needed) if needed else np.zeros(0)
+        return float(np.quantile(needed, recall, method="higher")) if len(needed) else 1.0
+
+
+class Block:
+    """Vectors of some cells, to be ranked for queries."""
+
+    def __init__(self, cells: Cells, entries: pa.Table):
+        entries = entries.sort_by("cell")
+        self.cells, self.ids = cells, entries.column("vec_id").to_numpy()
+        self.points, self.cell = _matrix(entries.column("embedding")), entries.column("cell").to_numpy()
+        starts = np.flatnonzero(np.diff(self.cell, prepend=-1))
+        self.runs = list(zip(starts.tolist(), [*starts[1:].tolist(), len(self.cell)]))
+
+    def nearest(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+        """Each query's ``k`` nearest among the cells within its limit."""
+        own, out = _matrix(queries.column("embedding")), []
+        first, second = self.cells.distances(own)
+        limit = queries.column("limit").to_numpy() + 1e-12
+        scores = np.full((len(own), len(self.ids)), -np.inf)
+        for start, stop in self.runs:
+            i, j = divmod(int(self.cell[start]), self.cells.count)
+            visiting = np.flatnonzero(first[:, i] + second[:, j] <= limit)
+            scores[visiting, start:stop] = own[visiting] @ self.points[start:stop].T
+        for name, query, row in zip(queries.column("vec_id").to_numpy(), own, scores):
+            row[self.ids == name] = -np.inf
+            least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
+            found = np.flatnonzero((row >= least - 1e-9) & (row > -np.inf))
+            # Summed in one order for all, so equal vectors have equal scores.
+            exact = (self.points[found] * query).sum(1)
+            best = np.lexsort((self.ids[found], -exact))[:k]
+            out.append((np.full(len(best), name), self.ids[found][best], exact[best]))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)],
+                                          names=["query_id", "vec_id", "score"])
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float | None = None,
+            recall: float = RECALL) -> DataFrame:
     """The ``k`` nearest of ``vectors`` for every row of ``queries``, without
     the query's own id: ``query_id, rank, vec_id, score``, ties by smaller id.
 
-    Both tables have ``vec_id`` and ``embedding``. Unusable vectors take no
+    Without ``share``, so many vectors are visited as a sample needs for
+    ``recall``; a share of 1 gives exact answers. Both tables have ``vec_id``
+    and ``embedding``; other columns don't matter. Unusable vectors take no
     part; rows repeated under one id count once, different vectors under one
     id as one of them.
     """
     spark = vectors.sparkSession
-    entries = usable(vectors)
-    total = entries.select("vec_id").distinct().count()
-    if not total:
+
+    def once(rows: DataFrame) -> DataFrame:
+        return stored(usable(rows).groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
+
+    entries, asked = once(vectors), once(queries)
+    total, questions = entries.count(), asked.count()
+    if not total or not questions:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    part = min(1.0, SAMPLE_ROWS / total)
-    sample = np.array([r.embedding for r in entries.where(
-        F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int(part * (1 << 30)))
-        .groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-        .orderBy("vec_id").select("embedding").collect()])
-    half = sample.shape[1] // 2
-    count = max(1, min(CENTROIDS, len(sample) // 4))
-    centroids = spark.sparkContext.broadcast((fit(sample[:, :half], count),
-                                              fit(sample[:, half:], count)))
+    sample = _sample(entries, total, SAMPLE_ROWS)
+    cells = Cells(sample[1])
+    unfilled = spark.sparkContext.broadcast(cells)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left, right = centroids.value
         for batch in batches:
             if batch.num_rows:
-                own = _matrix(batch.column(1))
-                cell = assign(own[:, :half], left) * count + assign(own[:, half:], right)
-                yield batch.append_column("cell", pa.array(cell.astype(np.int32)))
+                cell = unfilled.value.of(_matrix(batch.column("embedding")))
+                yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int32))], names=["cell"])
 
-    schema = "vec_id long, embedding array<double>"
-    index = entries.mapInArrow(place, f"{schema}, cell int")
-    cells = np.zeros(count * count, np.int64)
-    once = index.groupBy("vec_id").agg(F.min("cell").alias("cell"))
-    for row in once.groupBy("cell").count().collect():      # at most count * count rows
-        cells[row["cell"]] = row["count"]
-    cells = cells.reshape(count, count)
+    sizes = np.zeros(cells.count ** 2, np.int64)
+    for row in entries.mapInArrow(place, "cell int").groupBy("cell").count().collect():  # A row per cell.
+        sizes[row["cell"]] = row["count"]
+    cells.fill(sizes)
+    if share is None:
+        share = cells.share_for(recall, k, _sample(asked, questions, SAMPLE_QUERIES), sample)
     # One more than ``k``, as the query itself may be among them.
     wanted = max(k + 1, int(np.ceil(share * total)))
+    index = spark.sparkContext.broadcast(cells)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                cell = index.value.of(_matrix(batch.column("embedding")))
+                block = index.value.block_of(batch.column("vec_id").to_numpy(), cell)
+                yield (batch.append_column("cell", pa.array(cell.astype(np.int32)))
+                       .append_column("block", pa.array(block.astype(np.int32))))
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left, right = centroids.value
+        own = index.value
+        counts = own.sizes.reshape(own.count, own.count)
         for batch in batches:
             if batch.num_rows:
-                own = _matrix(batch.column(1))
-                first, second = -own[:, :half] @ left.T, -own[:, half:] @ right.T
-                limits = [reach(f, s, cells, wanted) for f, s in zip(first, second)]
-                yield batch.append_column("limit", pa.array(limits, pa.float64()))
+                halves = list(zip(*own.distances(_matrix(batch.column("embedding")))))
+                limits = [reach(first, second, counts, wanted) for first, second in halves]
+                blocks = [own.blocks_within(*half, limit + 1e-12) for half, limit in zip(halves, limits)]
+                yield (batch.append_column("limit", pa.array(limits, pa.float64()))
+                       .append_column("blocks", pa.array(blocks, pa.list_(pa.int32()))))
 
-    def compare(queries: pa.Table, entries: pa.Table) -> pa.Table:
-        left, right = centroids.value
-        entries = entries.sort_by("cell")
-        ids, cell = entries.column("vec_id").to_numpy(), entries.column("cell").to_numpy()
-        names = queries.column("vec_id").to_numpy()
-        out = []
-        if len(ids) and len(names):
-            own, points = _matrix(queries.column("embedding")), _matrix(entries.column("embedding"))
-            distance = (-own[:, :half] @ left.T, -own[:, half:] @ right.T)
-            limit = queries.column("limit").to_numpy() + 1e-12
-            scores = np.full((len(names), len(ids)), -np.inf)
-            starts = np.flatnonzero(np.diff(cell, prepend=-1))
-            for start, stop in zip(starts, [*starts[1:], len(cell)]):
-                i, j = divmod(int(cell[start]), count)
-                visiting = np.flatnonzero(distance[0][:, i] + distance[1][:, j] <= limit)
-                scores[visiting, start:stop] = own[visiting] @ points[start:stop].T
-            for name, query, row in zip(names, own, scores):
-                row[ids == name] = -np.inf
-                least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
-                found = np.flatnonzero((row >= least - 1e-9) & (row > -np.inf))
-                # Summed in one order for all, so equal vectors have equal scores.
-                exact = (points[found] * query).sum(1)
-                best = np.lexsort((ids[found], -exact))[:k]
-                out.append((np.full(len(best), name), ids[found][best], exact[best]))
-        columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0)] * 3
-        return pa.table({"query_id": pa.array(columns[0].astype(np.int64)),
-                         "vec_id": pa.array(columns[1].astype(np.int64)),
-                         "score": pa.array(columns[2].astype(np.float64))})
-
-    asked = usable(queries).dropDuplicates(["vec_id"])
-    query_blocks = max(1, -(-asked.count() // QUERY_BLOCK))
-    entry_blocks = -(-total // ENTRY_BLOCK)
-
-    def block(blocks: int):
-        return F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
-
-    def every(blocks: int):
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
-
-    left = (asked.mapInArrow(visit, f"{schema}, limit double")
-            .select("*", block(query_blocks).alias("q"), every(entry_blocks).alias("e")))
-    # The vector in the smallest cell, as counted above.
-    right = (index.groupBy("vec_id").agg(F.min(F.struct("cell", "embedding")).alias("first"))
-             .select("vec_id", "first.embedding", "first.cell", block(entry_blocks).alias("e"), every(query_blocks).alias("q")))
-    found = left.groupBy("q", "e").cogroup(right.groupBy("q", "e")).applyInArrow(
-        compare, "query_id long, vec_id long, score double")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries, block = [], None
+        for batch in batches:
+            first = batch.column("limit").null_count
+            if first:
+                entries.append(batch.slice(0, first))
+            elif not entries:
+                return
+            if first < batch.num_rows:
+                block = block or Block(index.value, pa.Table.from_batches(entries))
+                for start in range(first, batch.num_rows, TOGETHER):
+                    yield block.nearest(batch.slice(start, TOGETHER), k)
+
+    schema = "vec_id long, embedding array<double>"
+    visits = (asked.mapInArrow(visit, f"{schema}, limit double, blocks array<int>")
+              .select("vec_id", "embedding", "limit", F.explode("blocks").alias("block")))
+    # A partition is one block: its vectors, which have no limit, then its queries.
+    found = (entries.mapInArrow(deal, f"{schema}, cell int, block int")
+             .unionByName(visits, allowMissingColumns=True)
+             .repartitionById(cells.blocks, "block").sortWithinPartitions(F.col("limit").asc_nulls_first())
+             .mapInArrow(compare, "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -137,6 +137,27 @@ def test_small_and_skewed_tables_give_full_answers(spark):
         assert {r.query_id: r["count"] for r in found} == {i: 20 for i, _ in some}
 
 
+@pytest.mark.parametrize("spread", [0.1, 10])
+def test_search_reaches_its_recall(spark, monkeypatch, spread):
+    """With clusters and without, in blocks that are smaller than some cells."""
+    monkeypatch.setattr(vector_search, "BLOCK", 150)
+    rng = np.random.default_rng(2)
+    points = rng.normal(size=(12, 16))[rng.integers(0, 12, 4000) // 2] + spread * rng.normal(size=(4000, 16))
+    vectors = spark.createDataFrame([(i, p.tolist(), 0, 0) for i, p in enumerate(points)],
+                                    "vec_id long, embedding array<double>, cell int, block int")
+    found = {}
+    for r in vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0")).collect():
+        assert abs(r.score - points[r.query_id] @ points[r.vec_id]) < 1e-9
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for query in range(0, 4000, 20):
+        scores = points @ points[query]
+        scores[query] = -np.inf
+        hits += len(found[query] & set(np.argsort(-scores)[:20].tolist()))
+        assert len(found[query]) == 20
+    assert hits >= 0.9 * 20 * 200
+
+
 @pytest.mark.parametrize("notice, license_", [
     ("under the GNU General Public License, version 2 or (at your option) any later version", "GPL-2.0-or-later"),
     ("licensed under the GNU General Public License, version 2.", "GPL-2.0-only"),
