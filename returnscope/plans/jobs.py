@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from returnscope.operators import catalog, orders, payments, returns, reviews, risk
-from returnscope.plans import business, marts, payouts, policies, reports, risk_history
+from returnscope.plans import business, cohorts, marts, payouts, policies, reports, risk_history
 from returnscope.plans.order_details import fact_from_feeds
 from returnscope.schemas import ORDER_DETAILS_COLUMNS
 from returnscope.sources.feeds import Feeds
@@ -497,3 +497,15 @@ def policy_recovery_estimate(spark: SparkSession, base: str) -> DataFrame:
 
 def seller_scorecard(spark: SparkSession, base: str) -> DataFrame:
     return policies.seller_scorecard(_details(spark, base))
+
+
+def cohort_net_value(spark: SparkSession, base: str) -> DataFrame:
+    return cohorts.cohort_net_value(_details(spark, base))
+
+
+def risk_tier_backtest(spark: SparkSession, base: str) -> DataFrame:
+    return cohorts.risk_tier_backtest(_details(spark, base), Feeds(spark, base).return_requests)
+
+
+def dashboard_cube(spark: SparkSession, base: str) -> DataFrame:
+    return cohorts.dashboard_cube(_fact(spark, base))
