@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from returnscope.operators import catalog, orders, payments, returns, reviews, risk
-from returnscope.plans import business, cohorts, marts, payouts, policies, reports, risk_history
+from returnscope.plans import business, cohorts, listings, marts, payouts, policies, reports, risk_history
 from returnscope.plans.order_details import fact_from_feeds
 from returnscope.schemas import ORDER_DETAILS_COLUMNS
 from returnscope.sources.feeds import Feeds
@@ -509,3 +509,8 @@ def risk_tier_backtest(spark: SparkSession, base: str) -> DataFrame:
 
 def dashboard_cube(spark: SparkSession, base: str) -> DataFrame:
     return cohorts.dashboard_cube(_fact(spark, base))
+
+
+def listing_review(spark: SparkSession, base: str) -> DataFrame:
+    f = Feeds(spark, base)
+    return listings.listing_review(_details(spark, base), f.product_catalog, f.category_names)

@@ -25,6 +25,7 @@ DEPENDS: dict[str, list[str]] = {
     "refund_quartiles": ["fraud_analysis"],
     "policy_recovery_estimate": ["order_details", "seller_performance"],
     "incremental_revenue_leakage": ["revenue_leakage"],
+    "listing_review": ["order_details", "clean_category_names"],
     "load_marts": ["customer_profile", "product_analysis", "fraud_analysis", "revenue_leakage"],
     "export_marts_csv": ["customer_profile", "product_analysis", "fraud_analysis",
                          "revenue_leakage"],

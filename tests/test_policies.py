@@ -38,3 +38,11 @@ def test_repeated_payouts_change_no_lag(spark, sf001):
                                     feeds.refund_payouts.unionByName(feeds.refund_payouts))
     once = refund_lag_distribution(feeds.return_requests, feeds.refund_payouts)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_expected_returns_of_listings_balance_in_every_quarter(spark, sf001):
+    listings = jobs.listing_review(spark, sf001)
+    groups = listings.groupBy("product_category", "order_quarter").agg(
+        F.sum("returns").alias("real"), F.sum("expected_returns").alias("expected")).collect()
+    assert len(groups) > 100 and all(abs(g.real - g.expected) < 1e-6 for g in groups)
+    assert listings.count() == listings.select("seller_id", "product_id", "order_quarter").distinct().count()
