@@ -6,11 +6,11 @@ token-group matrix:
 
 1. Documents with equal sets are collapsed to the one with the smallest id.
 2. Of each set only a part is looked at, rare shingles first: as many as
-   guarantee that the parts of two linked sets have at least a tenth of the
-   smaller set in common (three tenths of them at 80 percent). Documents that
-   share a shingle are put into groups of similar documents, by the smallest
-   document they share one with; large groups are cut into parts of about
-   ``group_docs``.
+   guarantee that the parts of two linked sets have at least ``SHARED`` shingles
+   (for small sets a tenth of the smaller one) in common; see ``_n_looked_at``.
+   Documents that share a shingle are put into groups of similar documents, by
+   the smallest document they share one with; large groups are cut into parts of
+   about ``group_docs``.
 3. The matrix holds each group's union of these shingles. A document's overlap
    with the union bounds its overlap with every member, so a group is opened
    only for documents that have enough shingles in common with it.
@@ -22,17 +22,18 @@ tree of its links instead of all of them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from returnscope.llm.components import connected_components
-from returnscope.llm.hashing import run_hashes, word_hashes, words_of
-from returnscope.llm.packed_text import in_steps, packed_texts, unpacked
-from returnscope.llm.stored import in_filter, key_filter, stored
+from returnscope.llm.hashing import lower_word_hashes, run_hashes
+from returnscope.llm.packed_text import in_steps, packed_texts, passing, unpacked
+from returnscope.llm.stored import key_filter, stored
 
 WIDTH = 5
 PERCENT = 80
@@ -40,13 +41,63 @@ GROUP_DOCS = 256
 # A shingle is common if it is in at least one of so many documents. There are
 # at most COMMON times the mean set size of them, whatever the table's size.
 COMMON = 1000
-
-
-def shingle_set(text: str | None, width: int = WIDTH) -> np.ndarray:
-    """Sorted distinct hashes of the runs of ``width`` words, ASCII letters
-    lower-cased; fewer words count as one run, no words as none."""
-    hashes = word_hashes(words_of(text, lower=True))
-    return np.unique(run_hashes(hashes, min(width, len(hashes)))) if len(hashes) else hashes
+# Odds of two hashes being equal by chance, as a power of two. Nothing here is
+# surer than that.
+CHANCE = 64
+SHARED = 9
+
+
+def shingle_sets(texts: list[bytes], width: int = WIDTH) -> list[np.ndarray]:
+    """Per text: sorted distinct hashes of the runs of ``width`` words, ASCII
+    letters lower-cased; fewer words count as one run, no words as none."""
+    words, at = lower_word_hashes(texts)
+    runs, sets = run_hashes(words, width), []
+    for start, end in zip(at[:-1].tolist(), at[1:].tolist()):
+        own = (runs[start:end - width + 1] if end - start >= width
+               else run_hashes(words[start:end], end - start) if end > start else words[:0])
+        own = np.sort(own)
+        sets.append(own[np.append(True, own[1:] != own[:-1])] if len(own) else own)
+    return sets
+
+
+def _utf8(texts: pa.Array) -> list[bytes]:
+    return texts.fill_null("").cast(pa.binary()).to_pylist()
+
+
+@cache
+def _random_part(percent: int) -> int:
+    """How many shingles in random order are enough for two linked sets to have
+    ``SHARED`` of them in common, but for a chance of 1 in 2 ** ``CHANCE``.
+
+    Of the shingles in either set, at most ``100 - percent`` percent are not in
+    both. Up to half as many again are allowed for, as common shingles are left
+    out. Hoeffding's bound for draws without replacement gives the number."""
+    both = 1 - 1.5 * (100 - percent) / 100
+    if not 0 < both < 1:
+        return 1 << 62
+    for number in range(SHARED, 1 << 16):
+        part = (SHARED - 1) / number
+        odds = part * np.log(part / both) + (1 - part) * np.log((1 - part) / (1 - both))
+        if part < both and number * odds >= CHANCE * np.log(2):
+            return number
+    return 1 << 62
+
+
+def _n_looked_at(size: int, n_rare: int, percent: int) -> int:
+    """How many shingles of a set are looked at, in the order rare ones by their
+    hash, then common ones.
+
+    Two linked sets differ in few shingles, so that many more than the larger
+    set can have for itself are always enough (three tenths at 80 percent). Of a
+    large set with few common shingles a fixed number does, as the order by
+    hash is random."""
+    always = size - -(-size * percent // 100) + 1 + size // 10
+    enough = _random_part(percent)
+    # Shingles in only one of two linked sets, against the rare ones in either.
+    apart = size * (100 / percent - 1)
+    partner = size * percent // 100
+    known = partner - -(-partner * percent // 100) + 1 + partner // 10 >= enough
+    return enough if known and apart <= 1.5 * (100 - percent) / 100 * n_rare else always
 
 
 def _common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,15 +105,16 @@ def _common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # All shingles of the batch in one array, which is sorted in place.
-            found = np.concatenate([shingle_set(t.as_py(), width) for t in batch.column(0)])
+            # All shingles of the batch in one array, which is sorted in place: equal
+            # ones are neighbours.
+            found = np.concatenate([own for step in in_steps([batch])
+                                    for own in shingle_sets(_utf8(step.column(0)), width)])
             found.sort()
-            starts = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else found
-            counts = np.diff(np.append(starts, len(found))).astype(np.int64)
-            often = counts >= max(4, batch.num_rows // (2 * COMMON))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found[starts[often].astype(np.int64)].view(np.int64)),
-                 pa.array(counts[often])], names=["shingle", "docs"])
+            times = max(4, batch.num_rows // (2 * COMMON))
+            often = np.unique(found[times - 1:][found[times - 1:] == found[:1 - times]])
+            counts = np.searchsorted(found, often, "right") - np.searchsorted(found, often)
+            yield pa.RecordBatch.from_arrays([pa.array(often.view(np.int64)), pa.array(counts)],
+                                             names=["shingle", "docs"])
 
     least = F.greatest(F.lit(8), F.lit(docs.count() // COMMON))
     rows = (docs.select("text").mapInArrow(run, "shingle long, docs long")
@@ -81,15 +133,17 @@ def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
         shingles, numbers = common.value
         for batch in in_steps(batches):
             size, whole, first = [], [], []
-            for text in batch.column(1):
-                own = shingle_set(text.as_py(), width)
+            for own in shingle_sets(_utf8(batch.column(1)), width):
                 size.append(len(own))
                 whole.append(xxhash.xxh3_64_intdigest(own.tobytes()))
+                n_rare = len(own)
                 if len(shingles) and len(own):
                     at = np.minimum(np.searchsorted(shingles, own), len(shingles) - 1)
-                    own = own[np.lexsort((own, np.where(shingles[at] == own, numbers[at], 0)))]
-                spare = len(own) - -(-len(own) * percent // 100)
-                first.append(own[:spare + 1 + len(own) // 10].view(np.int64))
+                    often = np.where(shingles[at] == own, numbers[at], 0)
+                    n_rare -= np.count_nonzero(often)
+                    if n_rare < len(own):
+                        own = own[np.lexsort((own, often))]
+                first.append(own[:_n_looked_at(len(own), n_rare, percent)].view(np.int64))
             ends = np.cumsum([0, *map(len, first)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(size, pa.int64()),
@@ -102,19 +156,18 @@ def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
         run, "doc_id long, n_shingles long, set_hash long, looked_at array<long>")
 
 
-def _passing(chosen: DataFrame, repeated) -> DataFrame:
-    """``doc_id, shingle`` of the shingles that pass the filter ``repeated``."""
+def _looked_at(sets: DataFrame, chosen) -> DataFrame:
+    """``doc_id, shingle`` of the documents that pass the filter ``chosen``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_steps(batches):
+            batch = batch.filter(pa.array(passing(chosen.value, batch.column(0))))
             lists = batch.column(1)
-            shingles = lists.flatten().to_numpy()
             ids = np.repeat(batch.column(0).to_numpy(), lists.value_lengths().to_numpy())
-            some = in_filter(repeated.value, shingles)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(shingles[some])],
+            yield pa.RecordBatch.from_arrays([pa.array(ids), lists.flatten()],
                                              names=["doc_id", "shingle"])
 
-    return chosen.select("doc_id", "looked_at").mapInArrow(run, "doc_id long, shingle long")
+    return sets.select("doc_id", "looked_at").mapInArrow(run, "doc_id long, shingle long")
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -157,8 +210,8 @@ def _compare(width: int, percent: int):
     def run(key: tuple, table: pa.Table) -> pa.Table:
         first, second = (k.as_py() for k in key)
         ids = table.column("doc_id").to_pylist()
-        sets = [shingle_set(t, width)
-                for t in unpacked(table.column("packed"), table.column("size"))]
+        sets = shingle_sets([t.encode() for t in unpacked(table.column("packed"),
+                                                          table.column("size"))], width)
         at = [[i for i, g in enumerate(table.column("group").to_pylist()) if g == side]
               for side in (first, second)]
         root = {i: i for i in ids}
@@ -189,24 +242,20 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, width: int = WIDT
     """
     sets = stored(_sets(docs, width, percent))
     # One document stands for all with the same set.
-    chosen = stored(
-        sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_hash", "n_shingles")
-        .agg(F.min(F.struct("doc_id", "looked_at")).alias("first"))
-        .select("set_hash", "n_shingles", "first.*"))
-    repeated = (chosen.select(F.explode("looked_at").alias("shingle")).groupBy("shingle").count()
-                .where("count > 1").select("shingle"))
-    looked_at = _passing(chosen, key_filter(repeated))
-    shared = (looked_at.groupBy("shingle")
-              .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-              .where("low < high").select("shingle", "low"))
-    near = stored(looked_at.join(shared, "shingle"))
+    chosen = stored(sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
+                    .groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("doc_id")))
+    looked_at = _looked_at(sets.where("n_shingles > 0"), key_filter(chosen.select("doc_id")))
+    sharing = Window.partitionBy("shingle")
+    near = stored(looked_at.select("*", F.min("doc_id").over(sharing).alias("low"),
+                                   F.max("doc_id").over(sharing).alias("high"))
+                  .where("low < high").drop("high"))
 
     home = near.groupBy("doc_id").agg(F.min("low").alias("home"))
     parts = home.groupBy("home").agg(F.ceil(F.count("*") / group_docs).alias("parts"))
     groups = home.join(parts, "home").select(
         "doc_id", F.xxhash64("home", F.expr("pmod(xxhash64(doc_id), parts)")).alias("group"))
     # The smaller one of two linked sets has at least ``percent`` of the larger.
-    need = F.floor(F.floor(F.col("n_shingles") * percent / 100) / 10) + 1
+    need = F.least(F.lit(SHARED), F.floor(F.floor(F.col("n_shingles") * percent / 100) / 10) + 1)
     own = stored(near.select("doc_id", "shingle").join(groups, "doc_id").join(
         chosen.groupBy("doc_id").agg(F.min(need).alias("need")), "doc_id"))
     matrix = own.select("shingle", F.col("group").alias("other")).distinct()
@@ -214,8 +263,8 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, width: int = WIDT
                     .where("count >= need")
                     .select("doc_id", "group", F.least("group", "other").alias("first"),
                             F.greatest("group", "other").alias("second")))
-    texts = packed_texts(docs, key_filter(opened.select("doc_id"))).dropDuplicates(
-        ["doc_id", "packed"])
+    texts = (packed_texts(docs, key_filter(opened.select("doc_id"))).repartition("doc_id")
+             .distinct())
     links = (texts.join(opened, "doc_id").groupBy("first", "second")
              .applyInArrow(_compare(width, percent), "a long, b long"))
 

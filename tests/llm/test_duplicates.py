@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from returnscope.llm.components import connected_components
-from returnscope.llm.jaccard_join import similar_documents
+from returnscope.llm.jaccard_join import SHARED, _n_looked_at, similar_documents
 from returnscope.llm.substring_dedup import COVER, PERIOD, remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, packed string"
@@ -53,6 +54,21 @@ def test_components_of_near_duplicates(docs, group_docs):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_a_fixed_part_of_large_sets_is_enough():
+    draw = np.random.default_rng(1)
+    for size in (60, 200, 300, 400, 3000):
+        for _ in range(50):
+            apart = int(size * 0.2)
+            hashes = draw.integers(0, 1 << 62, size)
+            own = draw.integers(0, apart + 1)
+            one, two = np.sort(hashes[own:]), np.sort(np.append(hashes[:own], hashes[apart:]))
+            parts = [s[:_n_looked_at(len(s), len(s), 80)] for s in (one, two)]
+            assert len(np.intersect1d(*parts)) >= min(SHARED, size * 8 // 100)
+    assert _n_looked_at(3000, 3000, 80) == _n_looked_at(400, 400, 80) < 70
+    # Sets of which much is common are looked at in proportion.
+    assert _n_looked_at(3000, 1000, 80) == 901
+
+
 def test_texts_under_one_id_share_their_links(spark):
     one, two, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
     rows = [(1, one), (2, two), (5, one), (5, two), (6, two + " end"), (7, other), (None, one),
