@@ -122,18 +122,15 @@ def score(docs: DataFrame, weights: np.ndarray, keep: list[str] | None = None) -
     """The columns ``keep`` (``doc_id`` if none are named) and ``score`` (0 to
     1) of every row; texts without a word get the intercept's score."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
-    names = [c for c in keep or ["doc_id"] if c != "score"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        for batch in batches:
-            scores = []
-            for text in batch.column(0):
-                at, values = features(text.as_py())
-                scores.append(logistic(own[at] @ values + own[-1]))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], pa.array(scores, pa.float64())], names=[*names, "score"])
-
-    rows = docs.select(F.col("text").alias("_read"), *names)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[1:])
-    return rows.mapInArrow(run, f"{schema}, score double")
+    # Only texts go to the Python workers and only scores come back.
+    @F.arrow_udf("double")
+    def scores(texts: pa.Array) -> pa.Array:
+        own, found = shared.value, []
+        for text in texts:
+            at, values = features(text.as_py())
+            found.append(logistic(own[at] @ values + own[-1]))
+        return pa.array(found, pa.float64())
+
+    names = [c for c in keep or ["doc_id"] if c != "score"]
+    return docs.select(*names, scores("text").alias("score"))

@@ -183,3 +183,13 @@ def test_sentences_equal_a_search_for_each_of_them(parts):
     want = {(a, b) for a, b, _ in found
             if not any(c <= a and b <= d and (a, b) != (c, d) for c, d, _ in found)}
     assert {(a, b) for a, b, _ in licenses.sentences(text)} == want
+
+
+def test_scoring_leaves_other_columns_out_of_python(spark):
+    docs = spark.createDataFrame([(1, "one two", "other"), (2, None, None)],
+                                 "doc_id long, text string, kept string")
+    weights = np.zeros(quality_classifier.SLOTS + 1)
+    scored = quality_classifier.score(docs, weights, keep=docs.columns)
+    assert "MapInArrow" not in scored._jdf.queryExecution().toString()
+    assert [tuple(r) for r in scored.orderBy("doc_id").collect()] == [
+        (1, "one two", "other", 0.5), (2, None, None, 0.5)]
