@@ -3,6 +3,8 @@ fields attached to each order item."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +73,19 @@ def first_approved_request(requests: DataFrame) -> DataFrame:
                     F.col("req.refund_amount").alias("req_refund")))
 
 
+def first_approved_requests_at(requests: DataFrame, closes: list[dt.datetime]) -> DataFrame:
+    """Per item ``known``: for each close, the columns of ``first_approved_request``
+    over the requests that had arrived before it (null if none had)."""
+    request = F.struct("requested_at", "return_id", "return_reason", "days_to_return", "refund_amount")
+    picks = F.array(*[F.min(F.when(F.col("ingested_at") < F.lit(close), request))
+                      for close in closes])
+    known = F.transform("picks", lambda req: F.when(req.isNotNull(), F.struct(
+        F.lit(True).alias("has_request"), req["return_reason"].alias("req_reason"),
+        req["days_to_return"].alias("req_days"), req["refund_amount"].alias("req_refund"))))
+    return (requests.where(is_approved()).groupBy(*ITEM_KEY).agg(picks.alias("picks"))
+            .select(*ITEM_KEY, known.alias("known")))
+
+
 def return_fields(order_status: str = "order_status"):
     """Column expressions for the return fields of an item row that carries
     its normalised order status and the columns of ``first_approved_request``

@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnscope.plans import marts
-from returnscope.plans.order_details import fact_from_feeds
+from returnscope.plans.order_details import details_at_close, fact_from_feeds, items_at_closes
 from returnscope.schemas import MART_NAMES, ORDER_DETAILS_COLUMNS
 from returnscope.session import new_run_dir
 from returnscope.sources.feeds import Feeds
 from returnscope.sources.sinks import WarehouseTarget, load_tables, read_csv, write_csv
-from returnscope.sources.tables import PublishedTable
+from returnscope.sources.tables import PublishedTable, remove_folder
 
 MART_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "customer_profile": marts.build_customer_profile,
@@ -73,16 +73,20 @@ def publish_closes(spark: SparkSession, base: str, root: str,
     """Publish order_details as known at each close, that is with the return
     requests that had arrived, and keep only the newest ``keep`` versions.
 
-    Returns items, returns and refunds of each version still stored, read from
-    it. The storage used depends on ``keep``, not on the number of closes."""
-    feeds, table = Feeds(spark, base), PublishedTable(spark, root, "order_details")
+    Only the returns differ between closes, so all else is joined once and kept
+    until the last close is published. Returns items, returns and refunds of each
+    version still stored, read from it. The storage used depends on ``keep``, not on the number of closes."""
+    table, joined = PublishedTable(spark, root, "order_details"), new_run_dir(spark, "stage")
+    (items_at_closes(Feeds(spark, base), closes).write.option("compression", "zstd")
+     .parquet(joined))
+    items = spark.read.parquet(joined)
     stored = {}
-    for close in closes:
-        known = feeds.return_requests.where(F.col("ingested_at") < F.lit(close))
-        version, _ = table.publish(fact_from_feeds(feeds, known).select(*ORDER_DETAILS_COLUMNS))
+    for number, close in enumerate(closes):
+        version, _ = table.publish(details_at_close(items, number))
         stored[version] = close
         for old in table.expire(keep):
             del stored[old]
+    remove_folder(spark, joined)
     return reduce(DataFrame.unionByName, [
         table.read(version).agg(
             F.count(F.lit(1)).alias("items"),

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def _remove(spark: SparkSession, path: str) -> None:
+def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run has written."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
@@ -87,7 +87,7 @@ class PublishedTable:
             return version, rows
         if version is None:
             version = (self.current_version() or 0) + 1
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.version_path(version))
@@ -109,11 +109,11 @@ class PublishedTable:
             # A version removed just before the mark was there is not read.
             if version is not None or chosen == self.current_version():
                 break
-            _remove(self.spark, mark)
+            remove_folder(self.spark, mark)
         try:
             yield self.read(chosen)
         finally:
-            _remove(self.spark, mark)
+            remove_folder(self.spark, mark)
 
     def expire(self, keep: int = 2) -> list[int]:
         """Remove versions older than the newest ``keep`` that this object has
@@ -128,7 +128,7 @@ class PublishedTable:
             read = set()
         old = [v for v in versions[:-keep] if v in self._published and v not in read]
         for version in old:
-            _remove(self.spark, self.version_path(version))
+            remove_folder(self.spark, self.version_path(version))
             self._published.remove(version)
         return old
 

@@ -2,6 +2,8 @@
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from returnscope.plans.publish import export_marts_csv
 from returnscope.sources.ingest import ingest_raw_sources
 from returnscope.sources.sinks import WarehouseTarget, load_tables, read_csv, write_csv
@@ -127,3 +129,19 @@ def test_storage_follows_what_is_kept(spark, odd, tmp_path):
     whole = jobs.control_totals(spark, odd).first()
     assert rows[0]["items"] == rows[1]["items"] == whole["rows"]
     assert rows[0].refund <= rows[1].refund <= whole["total_refund"]
+
+
+def test_closes_joined_once_are_as_if_built_one_by_one(spark, odd):
+    from returnscope.plans.order_details import details_at_close, fact_from_feeds, items_at_closes
+    from returnscope.plans.publish import CLOSES
+    from returnscope.schemas import ORDER_DETAILS_COLUMNS
+    from returnscope.sources.feeds import Feeds
+
+    feeds = Feeds(spark, odd)
+    items = items_at_closes(feeds, CLOSES).localCheckpoint()
+    for number in (0, 3):
+        known = feeds.return_requests.where(F.col("ingested_at") < F.lit(CLOSES[number]))
+        want = fact_from_feeds(feeds, known).select(*ORDER_DETAILS_COLUMNS)
+        got = details_at_close(items, number)
+        assert got.schema.names == want.schema.names
+        assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
