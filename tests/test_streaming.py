@@ -35,6 +35,24 @@ def test_return_refunds_stream_matches_batch(spark, sf001):
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
 
 
+def test_state_partitions_follow_the_cores(spark):
+    from returnscope.schemas import RAW_SCHEMAS
+
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    row = dict.fromkeys(RAW_SCHEMAS["return_requests"].names) | {"return_id": 1}
+    spark.createDataFrame([row], RAW_SCHEMAS["return_requests"]).write.parquet(f"{root}/landing")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        query = return_refunds.start_return_refunds(spark, f"{root}/landing", f"{root}/state")
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    stores = [s["numShufflePartitions"] for s in query.lastProgress["stateOperators"]]
+    assert stores and set(stores) == {12}
+
+
 def test_line_dedupe_stream_counts_copies(spark, odd):
     lines = read_feed(spark, odd, "purchase_lines")
     state = _land_in_two_runs(
