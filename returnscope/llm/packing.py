@@ -31,10 +31,10 @@ GROUP_ROWS = 50_000
 # Words remembered per Python worker, each with its token ids (about 170 MB).
 REMEMBERED_WORDS = 800_000
 
-# Words of Latin letters, perhaps with a full stop or comma. The tokenizer's
-# normalisation only lower-cases them and it splits off the sign, so they can
-# go to its merge model directly, which is several times as fast.
-PLAIN_WORD = re.compile("([a-zÀ-ÖØ-öø-ÿ]+)([.,]?)").fullmatch
+# Words of Latin letters, perhaps with signs after them. The tokenizer's
+# normalisation only lower-cases them and it splits off the signs, so they can
+# be merged many at once, which is several times as fast.
+PLAIN_WORD = re.compile(r"([a-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)").fullmatch
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -53,47 +53,57 @@ class WordTokenizer:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
+
+        from returnscope.llm.word_merges import WordMerges
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
-        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self._spelling = {ord(c): spell(c)[0][0] for c in map(chr, range(0xDF, 0x100))}
-        self._sign = {"": b""} | {c: self._encode([c])[0] for c in ".,"}
+        self._merges = WordMerges(self._tokenizer, definition)
+        self._signs = {"": b""}
 
     def _encode(self, words: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes()
                 for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
+    def _sign(self, signs: str) -> bytes:
+        ids = self._signs.get(signs)
+        if ids is None:
+            ids = self._encode([signs])[0]
+            if len(signs) <= 3:
+                self._signs[signs] = ids
+        return ids
+
     def learn(self, words: set[bytes]) -> None:
+        """Remember ``words``, which are new."""
         if len(self._known) + len(words) > REMEMBERED_WORDS:
             self._known.clear()
-        merge, known, other = self._tokenizer.model.tokenize, self._known, []
-        for word in words:
-            if word in known:
-                continue
-            if plain := PLAIN_WORD(word.decode()):
-                ids = [t.id for t in merge(plain[1].lower().translate(self._spelling))]
-                known[word] = np.array(ids, "<u4").tobytes() + self._sign[plain[2]]
+        plain, letters, signs, other = [], [], [], []
+        for word, text in zip(words, b"\n".join(words).decode().lower().split("\n")):
+            if parts := PLAIN_WORD(text):
+                start, end = parts.groups()
+                plain.append(word)
+                letters.append(start)
+                signs.append(self._sign(end) if end else b"")
             else:
                 other.append(word)
+        self._known.update(zip(plain, map(bytes.__add__, self._merges.ids(letters), signs)))
         for start in range(0, len(other), 10_000):
             part = other[start:start + 10_000]
-            known.update(zip(part, self._encode([w.decode() for w in part])))
+            self._known.update(zip(part, self._encode([w.decode() for w in part])))
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
         # bytes.split() parts at ASCII white space only, and the tokenizer
         # lower-cases, so lower-casing ASCII letters first changes no id.
         words = text.encode().lower().split()
-        try:
-            return b"".join(map(self._known.__getitem__, words))
-        except KeyError:
-            self.learn(set(words))
-            return b"".join(map(self._known.__getitem__, words))
+        found = list(map(self._known.get, words))
+        if None in found:
+            self.learn({word for word, ids in zip(words, found) if ids is None})
+            found = [self._known[word] if ids is None else ids for word, ids in zip(words, found)]
+        return b"".join(found)
 
 
 def _worker_tokenizer(definition: str) -> WordTokenizer:
