@@ -40,8 +40,8 @@ STEP = 500
 # one. It never joins such a chunk with the white space that follows.
 CHUNKS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+").findall
 # A word of Latin letters, perhaps with a line break before or signs after it.
-# The tokenizer splits these off, so the word can go to its merge model directly,
-# which is several times as fast.
+# The tokenizer splits these off, so such words can be merged many at once, which
+# is several times as fast.
 PLAIN_CHUNK = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 
 PLACED = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -55,43 +55,56 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-class ByteTokenizer(dict):
-    """Token ids of chunks of text; those looked up before are remembered."""
+class ByteTokenizer:
+    """Token ids of texts; those of chunks looked up before are remembered."""
 
     def __init__(self, definition: str):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
+
+        from returnscope.llm.word_merges import WordMerges
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._merge = self._tokenizer.model.tokenize
-        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self._spelling = {ord(c): spell(c)[0][0] for c in [" ", *map(chr, range(0xC0, 0x100))]}
-        self._blank = self._spelling[ord(" ")]
-
-    def __missing__(self, chunk: str) -> bytes:
-        if plain := PLAIN_CHUNK(chunk):
-            line, word, sign = plain.groups()
-            if line or sign:
-                ids = (self[line] if line else b"") + self[word] + (self[sign] if sign else b"")
-            else:
-                word = word.replace(" ", self._blank) if word.isascii() else word.translate(self._spelling)
-                ids = array("I", [t.id for t in self._merge(word)]).tobytes()
-        else:
-            ids = array("I", self._tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
-        if len(chunk) <= LONGEST_CHUNK:
-            self[chunk] = ids
+        self._merges = WordMerges(self._tokenizer, definition)
+        self._known: dict[str, bytes] = {}
+        self._parts: dict[str, bytes] = {"": b""}
+
+    def _part(self, text: str) -> bytes:
+        """The ids of signs, a line break or a chunk of another kind."""
+        ids = self._parts.get(text)
+        if ids is None:
+            ids = array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            if len(text) <= 3 and len(self._parts) < REMEMBERED_CHUNKS:
+                self._parts[text] = ids
         return ids
 
+    def _merged(self, chunks: set[str]) -> dict[str, bytes]:
+        """The ids of each chunk."""
+        plain = [found for found in map(PLAIN_CHUNK, chunks) if found]
+        out = {}
+        for found, ids in zip(plain, self._merges.ids([found[2] for found in plain])):
+            line, _, signs = found.groups()
+            if line or signs:
+                ids = self._part(line) + ids + self._part(signs)
+            out[found[0]] = ids
+        if len(plain) < len(chunks):
+            out.update((chunk, self._part(chunk)) for chunk in chunks if chunk not in out)
+        return out
+
     def ids(self, text: str) -> bytes:
         """The ids of a text as unsigned 32-bit numbers."""
-        if len(self) > REMEMBERED_CHUNKS:
-            self.clear()
-        return b"".join(map(self.__getitem__, CHUNKS(text)))
+        chunks = CHUNKS(text)
+        found = list(map(self._known.get, chunks))
+        if None in found:
+            new = self._merged({chunk for chunk, ids in zip(chunks, found) if ids is None})
+            found = [new[chunk] if ids is None else ids for chunk, ids in zip(chunks, found)]
+            if len(self._known) > REMEMBERED_CHUNKS:
+                self._known.clear()
+            self._known.update((c, ids) for c, ids in new.items() if len(c) <= LONGEST_CHUNK)
+        return b"".join(found)
 
 
 def fullest(lengths: list[int], counts: dict[int, int], capacity: int) -> dict[int, int]:
