@@ -53,31 +53,37 @@ def category_ratings(picks: DataFrame, lines: DataFrame, catalog: DataFrame,
             .select("product_category", "scored_lines", half_up("_avg").alias("avg_rating")))
 
 
-def _line_categories(orders: DataFrame, lines: DataFrame, catalog: DataFrame,
-                     category_names: DataFrame) -> DataFrame:
-    """(order_id, product_category) for each distinct item line of ``orders``."""
-    items = distinct_lines(lines.join(orders.select("order_id"), "order_id", "left_semi"))
-    cats = clean_category_names(catalog, category_names)
-    return (items.select("order_id", "product_id")
-            .join(cats, "product_id", "left")
-            .select("order_id", F.coalesce("product_category", F.lit(UNKNOWN_CATEGORY))
-                    .alias("product_category")))
+def score_changes(new_picks: DataFrame, old_picks: DataFrame | None) -> DataFrame:
+    """Per order whose score changes, what each of its item lines adds to the
+    scored lines (1, 0 or -1) and to the score sum."""
+    new = new_picks.select("order_id", F.col("review_score").alias("new"))
+    if old_picks is None:
+        both = new.withColumn("old", F.lit(None).cast("int"))
+    else:
+        both = new.join(old_picks.select("order_id", F.col("review_score").alias("old")),
+                        "order_id", "left")
+    return (both.where(~F.col("new").eqNullSafe(F.col("old")))
+            .select("order_id",
+                    (F.col("new").isNotNull().cast("int")
+                     - F.col("old").isNotNull().cast("int")).alias("d_lines"),
+                    (F.coalesce("new", F.lit(0)) - F.coalesce("old", F.lit(0))).alias("d_sum")))
 
 
 def total_changes(new_picks: DataFrame, old_picks: DataFrame | None, lines: DataFrame,
                   catalog: DataFrame, category_names: DataFrame) -> DataFrame:
     """Per category, the change in scored lines and score sum when the orders
-    of ``new_picks`` move from their ``old_picks`` score to the new one."""
-    signed = new_picks.select("order_id", "review_score", F.lit(1).alias("sign"))
-    if old_picks is not None:
-        signed = signed.unionByName(
-            old_picks.join(new_picks.select("order_id"), "order_id", "left_semi")
-            .select("order_id", "review_score", F.lit(-1).alias("sign")))
-    signed = signed.where(F.col("review_score").isNotNull())
-    rows = signed.join(_line_categories(new_picks, lines, catalog, category_names), "order_id")
-    return rows.groupBy("product_category").agg(
-        F.sum("sign").cast("long").alias("d_lines"),
-        F.sum(F.col("sign") * F.col("review_score")).cast("long").alias("d_sum"))
+    of ``new_picks`` move from their ``old_picks`` score to the new one.
+
+    Only the keys of the lines are shuffled, once by order; sums per product then
+    meet the catalog."""
+    items = distinct_lines(lines.select("order_id", "order_item_id", "product_id")
+                           .join(score_changes(new_picks, old_picks), "order_id"))
+    products = items.groupBy("product_id").agg(F.sum("d_lines").alias("d_lines"),
+                                               F.sum("d_sum").alias("d_sum"))
+    return (products.join(clean_category_names(catalog, category_names), "product_id", "left")
+            .groupBy(F.coalesce("product_category", F.lit(UNKNOWN_CATEGORY))
+                     .alias("product_category"))
+            .agg(F.sum("d_lines").alias("d_lines"), F.sum("d_sum").alias("d_sum")))
 
 
 def apply_changes(totals: DataFrame | None, changes: DataFrame) -> DataFrame:

@@ -117,3 +117,23 @@ def test_review_rating_totals_follow_changed_picks(spark):
             assert sorted(tuple(r) for r in want.collect()) == [
                 ("Bed Bath", 1, 1.0), ("Others", 1, 5.0), ("Toys", 1, 1.0)]
     assert sorted(r[0] for r in totals.collect()) == ["Bed Bath", "Toys"]
+
+
+def test_review_rating_totals_read_only_keys_of_lines(spark, sf001):
+    picks = spark.createDataFrame([("o1", 4)], "order_id string, review_score int")
+    changes = review_ratings.total_changes(
+        picks, None, read_feed(spark, sf001, "purchase_lines"),
+        read_feed(spark, sf001, "product_catalog"), read_feed(spark, sf001, "category_names"))
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert "order_item_id" in plan
+    for column in ("price", "freight_value", "seller_id", "shipping_limit_date"):
+        assert column not in plan
+
+
+def test_unchanged_review_scores_change_no_totals(spark):
+    schema = "order_id string, review_score int"
+    old = spark.createDataFrame([("o1", 4), ("o2", None), ("o3", 2), ("o4", 3), ("o5", None)], schema)
+    new = spark.createDataFrame([("o1", 4), ("o2", None), ("o3", 5), ("o4", None), ("o5", 1),
+                                 ("o6", 2), ("o7", None)], schema)
+    got = sorted(tuple(r) for r in review_ratings.score_changes(new, old).collect())
+    assert got == [("o3", 0, 3), ("o4", -1, -3), ("o5", 1, 1), ("o6", 1, 2)]
