@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,12 @@ from returnscope.llm.worker_memory import remembered
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
 GROUP_ROWS = 50_000
-# Words remembered per Python worker, each with its token ids (about 170 MB).
-REMEMBERED_WORDS = 800_000
+# Words remembered per Python worker, each with its token ids, and the longest
+# one in bytes (about 50 MB). Scripts without blanks have words of any length.
+REMEMBERED_WORDS = 250_000
+LONGEST_WORD = 60
+# Bytes of token ids that a worker hands on at a time.
+HELD_BYTES = 4_000_000
 
 # Words of Latin letters, perhaps with signs after them. The tokenizer's
 # normalisation only lower-cases them and it splits off the signs, so they can
@@ -46,8 +51,8 @@ def default_tokenizer() -> str:
 class WordTokenizer:
     """Token ids of texts under a tokenizer that never joins across spaces.
 
-    The ids of each blank-separated word are computed once and remembered, so
-    a text costs one lookup per word.
+    The ids of blank-separated words are remembered, so most words of a text
+    cost one lookup.
     """
 
     def __init__(self, definition: str):
@@ -76,10 +81,8 @@ class WordTokenizer:
                 self._signs[signs] = ids
         return ids
 
-    def learn(self, words: set[bytes]) -> None:
-        """Remember ``words``, which are new."""
-        if len(self._known) + len(words) > REMEMBERED_WORDS:
-            self._known.clear()
+    def _merged(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """The ids of each word."""
         plain, letters, signs, other = [], [], [], []
         for word, text in zip(words, b"\n".join(words).decode().lower().split("\n")):
             if parts := PLAIN_WORD(text):
@@ -89,10 +92,11 @@ class WordTokenizer:
                 signs.append(self._sign(end) if end else b"")
             else:
                 other.append(word)
-        self._known.update(zip(plain, map(bytes.__add__, self._merges.ids(letters), signs)))
+        out = dict(zip(plain, map(bytes.__add__, self._merges.ids(letters), signs)))
         for start in range(0, len(other), 10_000):
             part = other[start:start + 10_000]
-            self._known.update(zip(part, self._encode([w.decode() for w in part])))
+            out.update(zip(part, self._encode([w.decode() for w in part])))
+        return out
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
@@ -101,8 +105,12 @@ class WordTokenizer:
         words = text.encode().lower().split()
         found = list(map(self._known.get, words))
         if None in found:
-            self.learn({word for word, ids in zip(words, found) if ids is None})
-            found = [self._known[word] if ids is None else ids for word, ids in zip(words, found)]
+            new = self._merged({word for word, ids in zip(words, found) if ids is None})
+            found = [new[word] if ids is None else ids for word, ids in zip(words, found)]
+            if len(self._known) > REMEMBERED_WORDS:
+                # Those met first are the most frequent ones, by and large.
+                self._known = dict(islice(self._known.items(), REMEMBERED_WORDS // 2))
+            self._known.update((w, ids) for w, ids in new.items() if len(w) <= LONGEST_WORD)
         return b"".join(found)
 
 
@@ -137,7 +145,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: i
                     part = ids[at:at + step]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, part))
                 held += len(ids)
-                if held > 32_000_000:
+                if held > HELD_BYTES:
                     yield _pieces_batch(rows)
                     rows, held = [], 0
             if rows:

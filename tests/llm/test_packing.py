@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -37,6 +38,32 @@ def test_special_token_names_are_text(whole, by_word):
     assert ids == whole("x <|endoftext|> y") and max(ids) < 49406
 
 
+# Made-up texts of words that never come again: short ones, and long ones as in
+# scripts without blanks.
+@pytest.mark.parametrize("texts, most_mb", [
+    ([" ".join(f"{i:x}q{n:x}" for i in range(7_000)) for n in range(60)], 55),
+    ([" ".join(f"{n}x{i}" * 1_000 for i in range(10)) for n in range(100, 130)], 3),
+], ids=["short", "long"])
+def test_remembered_words_take_little_memory(texts, most_mb):
+    with open(packing.default_tokenizer(), encoding="utf-8") as f:
+        tokenizer = packing.WordTokenizer(f.read())
+    tracemalloc.start()
+    try:
+        for text in texts:
+            tokenizer.ids(text)
+        assert tracemalloc.get_traced_memory()[0] < most_mb * 1_000_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_words_are_the_same_after_some_were_forgotten(whole, monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 4)
+    with open(packing.default_tokenizer(), encoding="utf-8") as f:
+        tokenizer = packing.WordTokenizer(f.read())
+    for text in ["one two, three", "four five six", "one six seven " + "long" * 40, "two long one"] * 2:
+        assert np.frombuffer(tokenizer.ids(text), "<u4").tolist() == whole(text)
+
+
 def test_pieces_and_sequences(spark, whole):
     texts = [None, "", "One, two.", "One, two.", "word " * 25, "a b c d e f g h"]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], SCHEMA)
